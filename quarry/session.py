@@ -74,3 +74,31 @@ def store_dir(spark: SparkSession) -> str:
 def table_location(spark: SparkSession, *names: str) -> str:
     """Location of a published table, for example table_location(spark, 'listings', 'clean')."""
     return "/".join([store_dir(spark), *names])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python worker processes, once per application.
+
+    Operators that run Python on executors (pandas-backed steps) call this; it zips the
+    installed package on the driver and distributes it with SparkContext.addPyFile.
+    Set `quarry.ship.package=false` when the package is already installed on executors.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or _conf(spark, "quarry.ship.package") == "false":
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="quarry-pkg-"), "quarry.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
