@@ -162,7 +162,7 @@ def confusion(df: DataFrame, actual: str = "score", predicted: str = "prediction
 # Top-N over all users and items
 
 def _block_top_n(n: int):
-    def run(key, users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+    def run(key, users, items):
         if users.empty or items.empty:
             return pd.DataFrame({"user_index": pd.Series([], dtype="int32"),
                                  "product_index": pd.Series([], dtype="int32"),

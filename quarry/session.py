@@ -7,8 +7,10 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (partition coalescing and skew-join
-# splitting), UTC timestamps and Arrow transfer for the few pandas-backed steps.
+# splitting), UTC timestamps, and Arrow transfer for the few pandas-backed steps with a
+# byte cap per batch, so batches of large image files stay bounded in Python workers.
 RECOMMENDED_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
