@@ -109,8 +109,13 @@ FROM f"""
 
 
 def encoded_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, dictionary-encoded ratings, written once to the checkpoint folder.
+
+    Scoring, splitting and evaluation all read this table several times; materialising it
+    keeps them from re-reading and re-aggregating the raw reviews for every action.
+    """
     pairs = R.dedup_ratings(usable_ratings(spark, folder))
-    return R.encode_ratings(pairs, R.user_dictionary(pairs), R.product_dictionary(pairs))
+    return R.encode_ratings(pairs, R.user_dictionary(pairs), R.product_dictionary(pairs)).checkpoint()
 
 
 def encode_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
