@@ -420,3 +420,25 @@ def sample_hosts_job(spark: SparkSession, folder: str, n: int = 5, seed: int = 0
 SAMPLE_HOSTS_SQL = f"""
 WITH hosts AS ({HOSTS_WITH_MIN_LISTINGS_SQL})
 SELECT host_id FROM hosts ORDER BY {sqltext.seeded_hash(0, 'host_id')}, host_id LIMIT 5"""
+
+
+# ---------------------------------------------------------------------------------------
+# Price overview
+
+def listing_price_by_region(clean: DataFrame) -> DataFrame:
+    """Clean listings, distinct hosts and price statistics per region and room type."""
+    return clean.groupBy("neighbourhood_group_cleansed", "room_type").agg(
+        F.count(F.lit(1)).alias("listings"), F.count_distinct("host_id").alias("hosts"),
+        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"))
+
+
+def listing_price_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    return listing_price_by_region(clean_rows(spark, folder).clean)
+
+
+LISTING_PRICE_BY_REGION_SQL = f"""
+WITH clean AS ({PREPARE_LISTINGS_SQL})
+SELECT neighbourhood_group_cleansed, room_type, count(*) AS listings, count(DISTINCT host_id) AS hosts,
+       avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
+FROM clean GROUP BY neighbourhood_group_cleansed, room_type"""

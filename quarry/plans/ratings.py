@@ -322,3 +322,43 @@ SELECT (SELECT count(*) FROM s WHERE split = 'test') AS test_pairs, m.mae, c.tp,
        c.accuracy, c.precision, c.recall
 FROM m, c"""
 
+
+
+# ---------------------------------------------------------------------------------------
+# Product summary
+
+def product_rating_summary(reviews: DataFrame) -> DataFrame:
+    """Per product over usable reviews: reviews, distinct raters, mean score, share of
+    five-star scores and helpful votes over all votes.
+
+    Distinct raters are counted exactly in two aggregation stages, (product, user) first
+    and then per product, so a product holding a large share of all reviews is spread
+    over many tasks instead of one.
+    """
+    usable = (reviews.dropDuplicates(["review_id"]).where(R.usable_score(F.col("score")))
+              .select("product_id", "user_id", "score", "helpfulness_numerator", "helpfulness_denominator"))
+    per_user = usable.groupBy("product_id", "user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("score").alias("_sum"),
+        F.count_if(F.col("score") == 5).alias("_five"),
+        F.sum("helpfulness_numerator").alias("_helpful"), F.sum("helpfulness_denominator").alias("_votes"))
+    per_product = per_user.groupBy("product_id").agg(
+        F.sum("_n").alias("reviews"), F.count(F.lit(1)).alias("raters"),
+        F.sum("_sum").alias("_sum"), F.sum("_five").alias("_five"),
+        F.sum("_helpful").alias("_helpful"), F.sum("_votes").alias("_votes"))
+    return per_product.select(
+        "product_id", F.col("reviews").cast("bigint").alias("reviews"), F.col("raters").cast("bigint").alias("raters"),
+        (F.col("_sum") / F.col("reviews")).alias("mean_score"),
+        (F.col("_five") / F.col("reviews")).alias("five_star_share"),
+        F.try_divide(F.col("_helpful").cast("double"), F.col("_votes").cast("double")).alias("helpful_share"))
+
+
+def product_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    return product_rating_summary(read_table(spark, folder, "reviews"))
+
+
+PRODUCT_RATING_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews WHERE score IS NOT NULL AND NOT isnan(score) AND score >= 1 AND score <= 5)
+SELECT product_id, count(*) AS reviews, count(DISTINCT user_id) AS raters, avg(score) AS mean_score,
+       count(*) FILTER (WHERE score = 5) / count(*) AS five_star_share,
+       CAST(sum(helpfulness_numerator) AS DOUBLE) / NULLIF(sum(helpfulness_denominator), 0) AS helpful_share
+FROM r GROUP BY product_id"""
