@@ -34,3 +34,14 @@ def replace_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
     df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
+
+
+def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", user: str = "user_id",
+                 item: str = "product_id", score: str = "score", **options) -> DataFrame:
+    """(user_id, product_id, score) triples from any Spark table source.
+
+    Only the three columns are selected, so columnar sources read nothing else.
+    """
+    df = spark.read.format(fmt).options(**options).load(path)
+    return df.select(df[user].cast("string").alias("user_id"), df[item].cast("string").alias("product_id"),
+                     df[score].cast("double").alias("score"))
