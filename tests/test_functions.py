@@ -42,3 +42,21 @@ def test_token_sets_keep_quotes_and_drop_empty(spark):
 def test_token_names(spark):
     got = _one(spark, ['"Cable TV"', "Family/kid friendly", " Self check-in ", "misc: en.item_49"], token_name)
     assert got == ["Cable_TV", "Family/kid_friendly", "Self_check-in", "misc:_en.item_49"]
+
+
+def test_ratings_load_from_any_source_with_three_columns(spark, scratch):
+    from quarry.sources.tables import read_ratings
+
+    spark.createDataFrame([("u1", "p1", 4, "text")], "UserId string, ProductId string, Score int, note string") \
+        .write.json(f"{scratch}/ratings")
+    got = read_ratings(spark, f"{scratch}/ratings", "json", "UserId", "ProductId", "Score")
+    assert got.columns == ["user_id", "product_id", "score"] and got.first()["score"] == 4.0
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from quarry.sources.tables import broadcast_if_small
+
+    small = spark.range(3)
+    big = spark.range(50)
+    assert broadcast_if_small(small, 10) is not small  # marked for broadcast
+    assert broadcast_if_small(big, 10) is big  # left to a shuffled join
