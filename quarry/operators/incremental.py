@@ -1,15 +1,23 @@
 """A stored mean-score table kept current by merging batches of reviews.
 
 Layout under the table folder:
-    pairs/v=<n>/                 the full (user_id, product_id, score_sum, reviews) snapshot
+    pairs/v=<n>/bucket=<b>/      (user_id, product_id, score_sum, reviews) of bucket b,
+                                 rewritten by version n
+    manifest/v=<n>/              one row per bucket: the version holding its current rows,
+                                 and the batch id merged by version n (if any)
     merged_ids/v=<n>/month=<m>/  review ids first merged by version n, by review month
 
-A merge deduplicates the batch by review_id, drops reviews whose id is already in the
-ledger (reading only the ledger months the batch touches), adds the remaining scores to
-the latest snapshot and writes version n + 1: the snapshot first, the ledger entries
-last. A version counts only once its ledger entries exist, so a merge that dies midway
-leaves the table at version n and is simply redone; merging a batch twice finds every id
-in the ledger and writes nothing. Keys are compared exactly as stored.
+Rows live in hash buckets of (user_id, product_id), so a merge rewrites only the buckets
+its batch touches, not the whole table. A merge writes the touched buckets, then its
+ledger entries, then the manifest; only a version with a manifest counts, so a merge that
+dies midway leaves the table at the previous version and is simply redone.
+
+Two ways to make a merge count each review once:
+- the ledger: reviews whose id was merged before are dropped (only the ledger months the
+  batch touches are read), so merging a batch twice writes nothing;
+- a batch id: a stream that already deduplicates reviews in its own state passes its
+  micro-batch id, and a batch id committed before is skipped.
+Keys are compared exactly as stored.
 """
 
 from __future__ import annotations
@@ -21,66 +29,100 @@ from pyspark.sql.utils import AnalysisException
 from quarry.operators.ratings import usable_score
 
 PAIR_SCHEMA = "user_id string, product_id string, score_sum double, reviews bigint"
+MANIFEST_SCHEMA = "bucket int, version int, batch_id bigint"
 
 
 class MeanScoreTable:
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        """`buckets` defaults to the session's shuffle partitions; it is fixed for the life
+        of a table, so pass the same value whenever the folder is opened."""
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     # -- reading ----------------------------------------------------------------------
-    def _ledger_all(self) -> DataFrame | None:
+    def _read(self, sub: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.folder}/merged_ids")
+            return self.spark.read.parquet(f"{self.folder}/{sub}")
         except AnalysisException:
             return None
 
     def version(self) -> int:
         """The latest committed version (0 for an empty table)."""
-        ledger = self._ledger_all()
-        if ledger is None:
+        manifest = self._read("manifest")
+        if manifest is None:
             return 0
-        latest = ledger.agg(F.max("v")).first()[0]
-        return int(latest or 0)
+        return int(manifest.agg(F.max("v")).first()[0] or 0)
 
-    def _pairs(self, version: int) -> DataFrame:
+    def _manifest(self, version: int) -> dict[int, int]:
         if version == 0:
+            return {}
+        rows = self.spark.read.parquet(f"{self.folder}/manifest/v={version}").collect()
+        return {r["bucket"]: r["version"] for r in rows if r["version"] is not None}
+
+    def _bucket_rows(self, placement: dict[int, int]) -> DataFrame:
+        paths = [f"{self.folder}/pairs/v={v}/bucket={b}" for b, v in sorted(placement.items())]
+        if not paths:
             return self.spark.createDataFrame([], PAIR_SCHEMA)
-        return self.spark.read.parquet(f"{self.folder}/pairs/v={version}")
+        return self.spark.read.schema(PAIR_SCHEMA).parquet(*paths)
 
     def table(self) -> DataFrame:
         """(user_id, product_id, score, reviews) at the latest committed version."""
-        pairs = self._pairs(self.version())
+        pairs = self._bucket_rows(self._manifest(self.version()))
         return pairs.select("user_id", "product_id",
                             (F.col("score_sum") / F.col("reviews")).alias("score"),
                             F.col("reviews").cast("bigint").alias("reviews"))
 
+    def _committed_batches(self) -> set[int]:
+        manifest = self._read("manifest")
+        if manifest is None:
+            return set()
+        return {r[0] for r in manifest.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()}
+
     # -- writing ----------------------------------------------------------------------
-    def merge(self, reviews: DataFrame) -> int:
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64("user_id", "product_id"), F.lit(self.buckets)).cast("int")
+
+    def merge(self, reviews: DataFrame, batch_id: int | None = None, use_ledger: bool = True) -> int:
         """Merge a batch of reviews; returns the version now current."""
+        if batch_id is not None and batch_id in self._committed_batches():
+            return self.version()
         current = self.version()
         usable = (reviews.where(usable_score(F.col("score")))
                   .select("review_id", "user_id", "product_id", "score",
                           F.date_format("review_time", "yyyy-MM").alias("month"))
                   .dropDuplicates(["review_id"]))
-        ledger = self._ledger_all()
+        ledger = self._read("merged_ids") if use_ledger else None
         if ledger is not None:
             months = [r["month"] for r in usable.select("month").distinct().collect()]
             seen = ledger.where(F.col("month").isin(months) & (F.col("v") <= current)).select("review_id")
             usable = usable.join(seen, "review_id", "left_anti")
         fresh = usable.checkpoint()
-        if fresh.limit(1).count() == 0:
+        if fresh.limit(1).count() == 0 and batch_id is None:
             return current
-        added = fresh.groupBy("user_id", "product_id").agg(
-            F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n"))
-        merged = (self._pairs(current).join(added, ["user_id", "product_id"], "full_outer")
-                  .select("user_id", "product_id",
-                          (F.coalesce("score_sum", F.lit(0.0)) + F.coalesce("_sum", F.lit(0.0))).alias("score_sum"),
-                          (F.coalesce("reviews", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("reviews")))
+        added = (fresh.groupBy("user_id", "product_id")
+                 .agg(F.sum("score").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+                 .withColumn("bucket", self._bucket()))
+        touched = sorted(r["bucket"] for r in added.select("bucket").distinct().collect())
+        placement = self._manifest(current)
         nxt = current + 1
-        merged.write.mode("overwrite").parquet(f"{self.folder}/pairs/v={nxt}")
-        (fresh.select("review_id", "month").write.mode("overwrite").partitionBy("month")
-         .parquet(f"{self.folder}/merged_ids/v={nxt}"))
+        if touched:
+            before = (self._bucket_rows({b: placement[b] for b in touched if b in placement})
+                      .withColumn("bucket", self._bucket()))
+            merged = (before.join(added, ["bucket", "user_id", "product_id"], "full_outer")
+                      .select("user_id", "product_id",
+                              (F.coalesce("score_sum", F.lit(0.0)) + F.coalesce("_sum", F.lit(0.0))).alias("score_sum"),
+                              (F.coalesce("reviews", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("reviews"),
+                              "bucket"))
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/pairs/v={nxt}")
+        if use_ledger:
+            (fresh.select("review_id", "month").write.mode("overwrite").partitionBy("month")
+             .parquet(f"{self.folder}/merged_ids/v={nxt}"))
+        for b in touched:
+            placement[b] = nxt
+        rows = [(b, placement.get(b), batch_id) for b in range(self.buckets)]
+        (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.folder}/manifest/v={nxt}"))
         return nxt
 
 
