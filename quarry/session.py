@@ -23,11 +23,17 @@ STORE_CONF = "quarry.store.dir"
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "quarry",
-                  extra: dict | None = None) -> SparkSession:
-    """A local session with the recommended settings (tests and single-machine runs)."""
+                  driver_memory: str = "16g", extra: dict | None = None) -> SparkSession:
+    """A local session with the recommended settings (tests and single-machine runs).
+
+    In local mode all tasks run inside the driver JVM, so its heap is the memory of the
+    whole engine; the default of 1 GB makes long sessions spend their time collecting
+    garbage.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
