@@ -175,8 +175,17 @@ def _block_top_n(n: int):
         for j in range(u.shape[1]):
             scores = scores + u[:, j:j + 1] * p[:, j][None, :]
         keep = min(n, p.shape[0])
-        # A stable sort on the negated score keeps ascending item order among ties.
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :keep]
+        if keep < p.shape[0]:
+            # Linear-time selection: every item scoring at least the n-th best score of its
+            # row is a candidate (ties at the boundary included), then only those are sorted.
+            kth = np.partition(scores, p.shape[0] - keep, axis=1)[:, p.shape[0] - keep]
+            order = np.empty((u.shape[0], keep), dtype=np.int64)
+            for r in range(u.shape[0]):
+                cand = np.flatnonzero(scores[r] >= kth[r])
+                # Items are in ascending index order, so ties break on the smaller index.
+                order[r] = cand[np.lexsort((cand, -scores[r, cand]))][:keep]
+        else:
+            order = np.argsort(-scores, axis=1, kind="stable")
         rows = np.repeat(np.arange(u.shape[0]), keep)
         cols = order.reshape(-1)
         return pd.DataFrame({
