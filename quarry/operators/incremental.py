@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from quarry.functions.timefns import utc_month
 from quarry.operators.ratings import usable_score
 
 PAIR_SCHEMA = "user_id string, product_id string, score_sum double, reviews bigint"
@@ -90,7 +91,7 @@ class MeanScoreTable:
         current = self.version()
         usable = (reviews.where(usable_score(F.col("score")))
                   .select("review_id", "user_id", "product_id", "score",
-                          F.date_format("review_time", "yyyy-MM").alias("month"))
+                          utc_month(F.col("review_time")).alias("month"))
                   .dropDuplicates(["review_id"]))
         ledger = self._read("merged_ids") if use_ledger else None
         if ledger is not None:
@@ -127,7 +128,7 @@ class MeanScoreTable:
 
 
 def monthly_batches(reviews: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The reviews cut into batches by calendar month of review_time (months collected)."""
-    month = F.date_format("review_time", "yyyy-MM")
+    """The reviews cut into batches by UTC calendar month of review_time (months collected)."""
+    month = utc_month(F.col("review_time"))
     months = sorted(r[0] for r in reviews.select(month).distinct().collect() if r[0] is not None)
     return [(m, reviews.where(month == m)) for m in months]
