@@ -144,7 +144,7 @@ def clean_rows(spark: SparkSession, folder: str, min_count: int = DEFAULT_MIN_CO
     return prepare_listings(read_table(spark, folder, "listings"), min_count)
 
 
-def _sql_vocabulary(min_count: int) -> str:
+def _sql_vocabulary() -> str:
     return f"""
     SELECT token, count(*) AS occurrences
     FROM (SELECT unnest(string_split(CASE WHEN length(t) >= 2 THEN substr(t, 2, length(t) - 2)
@@ -162,7 +162,7 @@ def _sql_clean(min_count: int) -> str:
         for c, t in CLEAN_NUMERIC)
     required = " AND ".join(f"{c} IS NOT NULL" for c in [c for c, _ in CLEAN_NUMERIC] + CATEGORY_COLUMNS)
     return f"""
-    WITH counts AS ({_sql_vocabulary(min_count)}),
+    WITH counts AS ({_sql_vocabulary()}),
     vocab AS (SELECT token, {sqltext.token_name('token')} AS name FROM counts WHERE occurrences >= {min_count}),
     typed AS (
     SELECT {numeric},
@@ -191,7 +191,7 @@ def amenity_vocabulary_job(spark: SparkSession, folder: str,
 
 
 AMENITY_VOCABULARY_SQL = f"""
-WITH counts AS ({_sql_vocabulary(DEFAULT_MIN_COUNT)})
+WITH counts AS ({_sql_vocabulary()})
 SELECT token, CAST(occurrences AS BIGINT) AS occurrences, {sqltext.token_name('token')} AS name,
        occurrences >= {DEFAULT_MIN_COUNT} AS frequent,
        CASE WHEN occurrences >= {DEFAULT_MIN_COUNT}
