@@ -442,3 +442,32 @@ WITH clean AS ({PREPARE_LISTINGS_SQL})
 SELECT neighbourhood_group_cleansed, room_type, count(*) AS listings, count(DISTINCT host_id) AS hosts,
        avg(price) AS mean_price, min(price) AS min_price, max(price) AS max_price
 FROM clean GROUP BY neighbourhood_group_cleansed, room_type"""
+
+
+# ---------------------------------------------------------------------------------------
+# Latest snapshot per listing
+
+def latest_listing_snapshot(raw: DataFrame) -> DataFrame:
+    """One row per listing id: the row of its latest scrape (greatest last_scraped, then
+    scrape_id, then price text, in binary order) and how many rows carried the id.
+
+    `max` over a struct is a partial aggregate, so an id repeated on a large share of all
+    rows is combined map-side instead of gathered in one task.
+    """
+    latest = F.max(F.struct("last_scraped", "scrape_id", "price")).alias("_latest")
+    grouped = raw.groupBy("id").agg(latest, F.count(F.lit(1)).alias("rows"))
+    return grouped.select("id", F.col("_latest.last_scraped").alias("last_scraped"),
+                          F.col("_latest.scrape_id").alias("scrape_id"), F.col("_latest.price").alias("price"),
+                          "rows")
+
+
+def latest_listing_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return latest_listing_snapshot(read_table(spark, folder, "listings"))
+
+
+LATEST_LISTING_SNAPSHOT_SQL = """
+SELECT id, last_scraped, scrape_id, price, rows FROM (
+  SELECT id, last_scraped, scrape_id, price, count(*) OVER (PARTITION BY id) AS rows,
+         row_number() OVER (PARTITION BY id ORDER BY last_scraped DESC, scrape_id DESC, price DESC NULLS LAST) AS pick
+  FROM listings)
+WHERE pick = 1"""
