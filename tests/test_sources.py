@@ -46,3 +46,25 @@ def test_binary_folder_stream_matches_the_batch_read(spark, scratch):
     streamed = spark.read.parquet(f"{scratch}/out/metadata").select(*[f.name for f in imaging.METADATA_SCHEMA.fields])
     assert sorted(map(tuple, streamed.collect())) == batch
     assert len(batch) == 4 and sum(1 for r in batch if r[-1] is not None) == 1
+
+
+def test_multiline_and_typed_csv_readers(spark, scratch):
+    path = os.path.join(scratch, "one.csv")
+    with open(path, "w") as handle:
+        handle.write('id,price,note\n1,$85.00,"two\nlines"\n2,,"said ""ok"""\n')
+    text = csvio.read_csv_multiline(spark, path, ["id", "price", "note"])
+    assert sorted(tuple(r) for r in text.collect()) == [("1", "$85.00", "two\nlines"), ("2", None, 'said "ok"')]
+    typed = csvio.read_csv_typed(spark, path)
+    assert dict(typed.dtypes)["id"] == "int"
+
+
+def test_stored_vocabulary_cleans_new_data_the_same_way(spark, data_root):
+    from quarry.plans import listings
+    from quarry.session import table_location
+    from quarry.sources.tables import read_table
+
+    folder = f"{data_root}/sf0.1"
+    cleaned = listings.prepare_listings_job(spark, folder)
+    vocab = listings.load_vocabulary(spark, table_location(spark, "listings", "vocabulary"))
+    again = listings.clean_listings(read_table(spark, folder, "listings"), vocab)
+    assert vocab.tokens and sorted(map(tuple, again.collect())) == sorted(map(tuple, cleaned.collect()))
