@@ -62,3 +62,13 @@ def test_assignment_and_flags_stay_native(spark, sf001):
     assigned = segments.assign_fixed_centres(listings.clean_rows(spark, sf001).clean)
     text = plan(assigned.select("id", "prediction", F.col("distance")))
     assert "Python" not in text and "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
+
+
+def test_top_n_and_scoring_plan_no_pair_joins(spark, sf001):
+    from quarry.plans import ratings
+
+    encoded = ratings.encoded_ratings(spark, sf001)
+    factors, _ = R.standin_factors(encoded)
+    for df in (R.top_n_all_users(factors, 6), R.predict_pairs(encoded, factors, 3.0)):
+        text = plan(df)
+        assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
