@@ -68,3 +68,16 @@ def test_stored_vocabulary_cleans_new_data_the_same_way(spark, data_root):
     vocab = listings.load_vocabulary(spark, table_location(spark, "listings", "vocabulary"))
     again = listings.clean_listings(read_table(spark, folder, "listings"), vocab)
     assert vocab.tokens and sorted(map(tuple, again.collect())) == sorted(map(tuple, cleaned.collect()))
+
+
+def test_json_lines_keep_nulls(spark, scratch):
+    import json
+
+    from quarry.sources.jsondocs import json_documents, write_json_lines
+
+    df = spark.createDataFrame([(1, 2, None), (1, 1, 0.5)], "k int, a int, b double")
+    docs = {r["k"]: json.loads(r["result"]) for r in json_documents(df, "k", ["a", "b"], ["a"]).collect()}
+    assert docs == {1: {"result": [{"a": 1, "b": 0.5}, {"a": 2, "b": None}]}}
+    write_json_lines(df, f"{scratch}/lines")
+    lines = [json.loads(r[0]) for r in spark.read.text(f"{scratch}/lines").collect()]
+    assert {"k": 1, "a": 2, "b": None} in lines
