@@ -57,3 +57,35 @@ def test_hot_product_encoding_and_top_n(spark):
     assert top.count() == 3 * users
     hot = encoded.groupBy("product_index").count().orderBy("count", ascending=False).first()
     assert hot["count"] == len(hot_raters)
+
+
+def test_hot_host_requests_answer_every_matching_listing(spark):
+    from quarry.operators import pricing
+    from quarry.plans import serving
+
+    rng = random.Random(4)
+    # Made-up serving rows: host 1 owns 60 listings, the others one to three.
+    listing_rows, host_of = [], {}
+    for lid in range(1, 301):
+        host = 1 if lid <= 60 else 2 + lid % 90
+        host_of[lid] = host
+        listing_rows.append((lid, host, 100 + lid % 50, lid % 5, 120.0 + lid % 5))
+    listings = spark.createDataFrame(listing_rows, "id long, host_id long, price int, prediction int, average_price double")
+    requests = []
+    for rid in range(1, 1501):
+        at = dt.datetime(2020, 3, 1) + dt.timedelta(minutes=rid)
+        if rid % 3 == 0:
+            requests.append((rid, at, None, "1", "web"))
+        else:
+            requests.append((rid, at, str(rng.randint(1, 320)), None, "mobile"))
+    df = spark.createDataFrame(requests, "request_id long, requested_at timestamp, listing_id string, host_id string, channel string")
+    answers = serving.answer_price_requests(pricing.classify_requests(df.repartition(5)), listings, 2.0)
+    got = sorted((r["request_id"], r["id"]) for r in answers.collect())
+    want = []
+    for rid, _, listing, host, _ in requests:
+        if listing is not None:
+            want += [(rid, int(listing))] if int(listing) in host_of else []
+        else:
+            want += [(rid, lid) for lid, h in host_of.items() if h == int(host)]
+    assert got == sorted(want)
+    assert len(got) >= 500 * 60
