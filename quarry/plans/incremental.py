@@ -18,6 +18,7 @@ def upsert_by_month(reviews: DataFrame, folder: str) -> DataFrame:
 
 
 def upsert_rating_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score per (user, product) kept by merging the reviews month by month."""
     import hashlib
 
     digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]

@@ -70,6 +70,7 @@ def ingest_listings(raw: DataFrame, staged_path: str) -> DataFrame:
 
 
 def ingest_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing snapshot staged as text, replacing the staged table."""
     raw = read_table(spark, folder, "listings")
     return ingest_listings(raw, table_location(spark, "listings", "staged"))
 
@@ -184,6 +185,7 @@ PREPARE_LISTINGS_SQL = _sql_clean(DEFAULT_MIN_COUNT)
 
 def amenity_vocabulary_job(spark: SparkSession, folder: str,
                            min_count: int = DEFAULT_MIN_COUNT) -> DataFrame:
+    """Token counts over distinct amenity texts with the fitted frequent-token vocabulary."""
     raw = read_table(spark, folder, "listings")
     counts = amenity_counts(raw)
     vocab = fit_vocabulary(counts, min_count)
@@ -201,6 +203,7 @@ FROM counts"""
 
 
 def category_domains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per value of each category column of the clean listings."""
     clean = clean_rows(spark, folder).clean
     return profiling.category_domains(clean, CATEGORY_COLUMNS).select(
         "column_name", "value", F.col("rows").cast("bigint").alias("rows"))
@@ -220,6 +223,7 @@ GROUP BY column_name, value"""
 
 
 def category_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency-ordered index and one-hot slot per category value."""
     clean = clean_rows(spark, folder).clean
     return category_index(clean, CATEGORY_COLUMNS).select(
         "column_name", "value", F.col("rows").cast("bigint").alias("rows"),
@@ -263,6 +267,7 @@ def listing_features(prepared: PreparedListings) -> ListingFeatures:
 
 
 def listing_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The unscaled feature vector of every clean listing."""
     feats = listing_features(clean_rows(spark, folder))
     return feats.rows.select("id", "host_id", "features")
 
@@ -281,6 +286,7 @@ def listing_quality_report(clean: DataFrame, probes=DEFAULT_PROBES) -> DataFrame
 
 
 def listing_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls, statistics, domain sizes, duplicate rows and suspect values of clean listings."""
     return listing_quality_report(clean_rows(spark, folder).clean)
 
 
@@ -318,6 +324,7 @@ def schema_report(clean: DataFrame) -> DataFrame:
 
 
 def schema_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, name, type and nullability of the clean listing columns."""
     return schema_report(clean_rows(spark, folder).clean)
 
 
@@ -328,6 +335,7 @@ SCHEMA_REPORT_SQL = " UNION ALL ".join(
 
 
 def column_null_profile_job(spark: SparkSession, folder: str, max_null_fraction: float = 0.5) -> DataFrame:
+    """Null rows and fraction per raw listing column, flagging sparse columns."""
     staged = stage_listings(read_table(spark, folder, "listings"))
     return profiling.sparse_columns(staged, max_null_fraction, LISTING_COLUMNS)
 
@@ -340,6 +348,7 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def column_value_profile_job(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first `n` distinct values of every raw listing column with their counts."""
     staged = stage_listings(read_table(spark, folder, "listings"))
     return profiling.column_value_profile(staged, LISTING_COLUMNS, n).select(
         "column_name", F.col("position").cast("int").alias("position"), "value",
@@ -355,6 +364,7 @@ SELECT * FROM r WHERE position <= 20"""
 
 
 def probe_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean listings at suspect values, one row per matching probe."""
     clean = clean_rows(spark, folder).clean
     return profiling.probe_rows(clean, DEFAULT_PROBES, ["id", "host_id", "bathrooms", "beds", "price"])
 
@@ -376,6 +386,7 @@ def split_by_key(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
 
 
 def split_listings_job(spark: SparkSession, folder: str, seed: int = 18) -> DataFrame:
+    """Seeded 80/20 train/test split of clean listings by id."""
     clean = clean_rows(spark, folder).clean
     return split_by_key(clean, "id", 0.2, seed).select("id", "host_id", "price", "split")
 
@@ -394,6 +405,7 @@ def hosts_with_min_listings(clean: DataFrame, min_listings: int = 5) -> DataFram
 
 
 def hosts_with_min_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts with at least five clean listings and their listing counts."""
     return hosts_with_min_listings(clean_rows(spark, folder).clean)
 
 
@@ -413,6 +425,7 @@ def sample_keys(df: DataFrame, key: str, n: int = 5, seed: int = 0) -> DataFrame
 
 
 def sample_hosts_job(spark: SparkSession, folder: str, n: int = 5, seed: int = 0) -> DataFrame:
+    """A seeded sample of hosts with at least five listings."""
     hosts = hosts_with_min_listings(clean_rows(spark, folder).clean)
     return sample_keys(hosts, "host_id", n, seed)
 
@@ -434,6 +447,7 @@ def listing_price_by_region(clean: DataFrame) -> DataFrame:
 
 
 def listing_price_by_region_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing, host and price figures per region and room type."""
     return listing_price_by_region(clean_rows(spark, folder).clean)
 
 
@@ -462,6 +476,7 @@ def latest_listing_snapshot(raw: DataFrame) -> DataFrame:
 
 
 def latest_listing_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest scrape of every listing id and how many rows carried it."""
     return latest_listing_snapshot(read_table(spark, folder, "listings"))
 
 

@@ -37,6 +37,7 @@ def ingest_reviews(reviews: DataFrame, store: str) -> DataFrame:
 
 
 def ingest_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable reviews stored as the rating table; the rest quarantined."""
     return ingest_reviews(read_table(spark, folder, "reviews"), table_location(spark, "reviews", "ingested"))
 
 
@@ -52,6 +53,7 @@ WHERE score IS NOT NULL AND NOT isnan(score) AND score >= 1 AND score <= 5"""
 
 
 def duplicate_rating_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings, distinct (user, product) pairs and their difference."""
     return profiling.duplicate_key_count(usable_ratings(spark, folder), ["user_id", "product_id"])
 
 
@@ -64,6 +66,7 @@ FROM r"""
 
 
 def dedup_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean score and review count per (user, product)."""
     return R.dedup_ratings(usable_ratings(spark, folder))
 
 
@@ -80,6 +83,7 @@ def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_distinct_raters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct reviewers per product."""
     return approx_distinct_raters(usable_ratings(spark, folder))
 
 
@@ -87,6 +91,7 @@ def approx_distinct_raters_job(spark: SparkSession, folder: str) -> DataFrame:
 # Dictionaries and encoding
 
 def user_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users numbered 1..U in binary key order."""
     return R.user_dictionary(R.dedup_ratings(usable_ratings(spark, folder)))
 
 
@@ -97,6 +102,7 @@ FROM (SELECT DISTINCT user_id FROM d)"""
 
 
 def product_dictionary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Products numbered 1..I by first appearance in the user-sorted list."""
     return R.product_dictionary(R.dedup_ratings(usable_ratings(spark, folder)))
 
 
@@ -119,6 +125,7 @@ def encoded_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated ratings with dictionary numbers for user and product."""
     return encoded_ratings(spark, folder)
 
 
@@ -137,6 +144,7 @@ def split_ratings(encoded: DataFrame, fraction: float = DEFAULT_TRAIN_FRACTION,
 
 
 def split_ratings_exact_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exactly floor(0.9 n) encoded ratings marked for training."""
     return split_ratings(encoded_ratings(spark, folder))
 
 
@@ -158,6 +166,7 @@ SPLIT_RATINGS_EXACT_SQL = _sql_split(DEFAULT_TRAIN_FRACTION, DEFAULT_SPLIT_SEED)
 # Stand-in factors, prediction and metrics
 
 def standin_factors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank-3 factors whose dot product is m_u + m_p - g."""
     factors, _ = R.standin_factors(encoded_ratings(spark, folder))
     return factors
 
@@ -179,6 +188,7 @@ def predicted_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Dot-product predictions for every rated pair from the stand-in factors."""
     return predicted_ratings(spark, folder)
 
 
@@ -197,6 +207,7 @@ FROM e LEFT JOIN (SELECT * FROM f WHERE kind = 'user') u ON u.index = e.user_ind
 
 
 def rating_mae_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute error of the stand-in predictions, with and without infinite errors."""
     return R.mae(predicted_ratings(spark, folder))
 
 
@@ -213,6 +224,7 @@ RATING_MAE_SQL = _sql_mae(PREDICT_RATINGS_SQL)
 
 
 def rating_confusion_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts and rates of the stand-in predictions at 'liked' = 3."""
     return R.confusion(predicted_ratings(spark, folder))
 
 
@@ -236,6 +248,7 @@ RATING_CONFUSION_METRICS_SQL = _sql_confusion(PREDICT_RATINGS_SQL)
 
 
 def top_n_recommendations_job(spark: SparkSession, folder: str, n: int = TOP_N) -> DataFrame:
+    """The six best products of every user under the stand-in factors."""
     factors, _ = R.standin_factors(encoded_ratings(spark, folder))
     return R.top_n_all_users(factors, n)
 
@@ -257,6 +270,7 @@ def most_active_user(encoded: DataFrame) -> int:
 
 
 def score_products_for_user_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product scored and ranked for the most active reviewer."""
     encoded = encoded_ratings(spark, folder)
     factors, _ = R.standin_factors(encoded)
     return R.score_items_for_user(factors, most_active_user(encoded))
@@ -302,6 +316,7 @@ def holdout_evaluation(split: DataFrame, like: float = 3.0) -> DataFrame:
 
 
 def holdout_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Error and confusion figures of a train-only model on the test ratings."""
     return holdout_evaluation(split_ratings(encoded_ratings(spark, folder)))
 
 
@@ -353,6 +368,7 @@ def product_rating_summary(reviews: DataFrame) -> DataFrame:
 
 
 def product_rating_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, exact raters, mean score and shares per product."""
     return product_rating_summary(read_table(spark, folder, "reviews"))
 
 

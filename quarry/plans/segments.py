@@ -31,6 +31,7 @@ def assign_fixed_centres(clean: DataFrame, k: int = DEFAULT_K) -> DataFrame:
 
 
 def assign_fixed_centres_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean listing labelled with its nearest stand-in centre."""
     assigned = assign_fixed_centres(L.clean_rows(spark, folder).clean)
     return assigned.select("id", "host_id", "price", "prediction", "distance")
 
@@ -62,6 +63,7 @@ SELECT id, host_id, price, c AS prediction, d AS distance FROM best WHERE _pick
 
 
 def listing_cluster_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and mean price of each stand-in cluster."""
     assigned = assign_fixed_centres(L.clean_rows(spark, folder).clean)
     return clustering.cluster_summary(assigned)
 
@@ -72,6 +74,7 @@ SELECT prediction, count(*) AS listings, avg(price) AS average_price FROM a GROU
 
 
 def listing_silhouette_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean squared-Euclidean silhouette of the stand-in clustering."""
     assigned = assign_fixed_centres(L.clean_rows(spark, folder).clean)
     return clustering.silhouette(assigned, standin_features())
 
@@ -121,6 +124,7 @@ def fitted_segments(spark: SparkSession, folder: str, k: int = DEFAULT_K, seed:
 
 
 def kmeans_centres_job(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means centres (k 37, seed 1) fitted on the training split."""
     _, model = fitted_segments(spark, folder)
     return clustering.centres_table(spark, model)
 
@@ -157,6 +161,7 @@ def segment_listings(rows: DataFrame, model) -> DataFrame:
 
 
 def segment_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted segmentation: centres, sizes, mean prices and test silhouette."""
     rows, model = fitted_segments(spark, folder)
     return segment_listings(rows, model)
 
@@ -181,5 +186,6 @@ def run_listing_analysis(spark: SparkSession, raw: DataFrame, store: str,
 
 
 def run_listing_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing run end to end under this application's store."""
     return run_listing_analysis(spark, read_table(spark, folder, "listings"),
                                 table_location(spark, "listing_analysis"))
