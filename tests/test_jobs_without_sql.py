@@ -72,3 +72,17 @@ def test_image_stream_equals_the_batch_job(spark, data_root):
     batch = sorted(map(tuple, images.image_metadata_job(spark, folder).collect()))
     assert streamed == batch
     assert any(r[-1] is not None for r in batch), "some files are unreadable"
+
+
+def test_pixel_rows_have_the_declared_shape(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    pixels = images.image_pixels_job(spark, folder).collect()
+    meta = {r["patient_key"]: r for r in images.image_metadata_job(spark, folder).collect()}
+    assert pixels
+    for r in pixels:
+        m = meta[r["patient_key"]]
+        assert m["error"] is None and m["pixel_bytes"] == r["rows"] * r["columns"]
+        assert len(r["pixels"]) == r["rows"] * r["columns"] and 0 <= min(r["pixels"]) <= max(r["pixels"]) <= 255
+    expected = {k for k, m in meta.items() if m["error"] is None and m["rows"] is not None
+                and m["columns"] is not None and m["pixel_bytes"] == m["rows"] * m["columns"]}
+    assert {r["patient_key"] for r in pixels} == expected
