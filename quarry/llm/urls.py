@@ -68,9 +68,10 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8,
-                     max_rules: int = 1000) -> list[tuple[frozenset[str], float]]:
+                     min_rows: int = 20, max_rules: int = 1000) -> list[tuple[frozenset[str], float]]:
     """Token combinations whose URLs are blocked with at least `min_confidence`.
 
+    A combination counts from a share of `min_support` and from `min_rows` URLs on.
     `labelled` holds url and blocked (boolean); rows with a null in either are passed over. A rule
     is dropped if some of its tokens alone block as surely. At most `max_rules` remain, the surest
     and then the most frequent first, which bounds what matching sends to every task.
@@ -78,9 +79,10 @@ def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confid
     tokens = F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(
         F.array().cast("array<string>")))
     baskets = labelled.filter("url is not null and blocked is not null").select(tokens.alias("items"))
-    if baskets.isEmpty():
+    rows = baskets.count()
+    if rows < min_rows:
         return []
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / rows), minConfidence=min_confidence).fit(baskets)
     found = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCK)))
              .orderBy(F.desc("confidence"), F.size("antecedent"), F.desc("support"), F.sort_array("antecedent"))
              .limit(max_rules).collect())
