@@ -60,6 +60,19 @@ def exact_duplicates(docs: DataFrame, normalise=lambda text: text, keep: str = "
                     ((F.col("place") == 1) & F.col("run_id").eqNullSafe(keep_id)).alias("kept"), "text_sha256"))
 
 
+def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
+    """The rows of `docs` that stay when of equal texts one is kept, with all their columns.
+
+    Of rows that repeat both doc_id and text one stays, whatever their other columns hold.
+    """
+    found = exact_duplicates(docs, keep=keep).filter("kept").select(
+        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
+    digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
+    rows = docs.withColumn("_digest", digest)
+    same = (rows["_digest"] == found["_kept_text"]) & rows["doc_id"].eqNullSafe(found["_kept_id"])
+    return rows.join(found, same, "left_semi").dropDuplicates(["_digest"]).select(*[rows[c] for c in docs.columns])
+
+
 def deduplicate_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among all documents; of equal texts the largest doc_id stays."""
     return exact_duplicates(read_table(spark, folder, "documents"))

@@ -190,6 +190,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """The rows of `docs` left when of each group of near-duplicates the smallest doc_id stays."""
+    dropped = near_duplicates(docs, percent).filter("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate component of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))
