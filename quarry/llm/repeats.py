@@ -158,9 +158,23 @@ def _answers(table: pa.Table) -> dict[int, np.ndarray]:
 
 
 def earlier_strings(data: np.ndarray, counts: np.ndarray, names: np.ndarray, length: int) -> np.ndarray:
-    """For every string of the stretches in `data` whether a smaller name than its own has it too."""
+    """For every string of the stretches in `data` whether a smaller name than its own has it too.
+
+    Of equal stretches only that of the smallest name is sorted; it answers for the others.
+    """
     sizes = counts + length - 1
-    at = _ranges(np.cumsum(sizes) - sizes, counts)
+    starts = np.cumsum(sizes) - sizes
+    prints = fingerprints(np.concatenate([data, np.zeros(8, np.uint8)]), starts, sizes)
+    order = np.lexsort((names, prints))
+    new = np.concatenate([[True], prints[order][1:] != prints[order][:-1]])[:len(order)]
+    first = order[new]
+    if len(first) < len(order):
+        answers = earlier_strings(data[_ranges(starts[first], sizes[first])], counts[first], names[first], length)
+        first_of = np.empty(len(order), dtype=np.int64)
+        first_of[order] = np.cumsum(new) - 1
+        offsets = np.cumsum(counts[first]) - counts[first]
+        return answers[_ranges(offsets[first_of], counts)] | np.repeat(names > names[first][first_of], counts)
+    at = _ranges(starts, counts)
     own = np.repeat(names, counts)
     order = two_stage_order(data, at, length)
     heads = np.flatnonzero(~shares_prefix(data, order, length))
