@@ -116,6 +116,40 @@ def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+#: Members of a band that one task compares with as many others.
+TILE = 1000
+
+
+def _promising_across(members: DataFrame) -> DataFrame:
+    """The pairs of different components in one band whose sketches agree well enough.
+
+    `members` holds key, members (of the key), doc_id, component and sketch. Sketches are compared
+    as arrays, so pairs that don't agree never become rows. A band with many members is cut into
+    tiles, and every two of its tiles meet in a group of their own.
+    """
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
+    tiled = (members.select("key", "doc_id", "component", "sketch", own.alias("own"),
+                            F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
+             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+
+    def compare(key, rows):
+        low, high = key[1].as_py(), key[2].as_py()
+        names, groups, own = (rows.column(c).to_numpy() for c in ("doc_id", "component", "own"))
+        table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(len(names), -1)
+        left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        for i in left.tolist():
+            others = right[(groups[right] != groups[i]) & ((low != high) | (right > i))]
+            good = others[(table[others] == table[i]).mean(axis=1) >= LEAST_AGREEMENT]
+            if len(good):
+                pairs.append(np.stack([np.minimum(names[i], names[good]), np.maximum(names[i], names[good])]))
+        a, b = np.concatenate(pairs, axis=1)
+        return pa.table({"a": a, "b": b})
+
+    return tiled.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have at least `percent` of their union in common."""
 
@@ -170,13 +204,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     placed = (members.join(joined, "doc_id", "left")
               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    apart = written(placed.join(mixed.select("key"), "key", "left_semi"), "band-members-apart")
-    other = apart.select("key", F.col("doc_id").alias("b"), F.col("component").alias("component_b"))
-    rest = (apart.withColumnRenamed("doc_id", "a").join(other, "key").filter("component < component_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.count(F.lit(1)).alias("members")).filter("low != high").select("key", "members"))
+    rest = (_promising_across(placed.join(mixed, "key").join(sketches, "doc_id")).distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    more = written(_confirmed(_promising(rest, sketches), texts, percent), "links")
+    more = written(_confirmed(rest, texts, percent), "links")
     components = connected_components(links.union(more)).withColumnRenamed("id", "first")
 
     grouped = (classes.join(components, "first", "left")
