@@ -15,6 +15,10 @@ from quarry.llm.tables import written
 from quarry.sources.tables import read_table
 
 
+#: Characters of a text that decide on its range.
+HEAD = 32
+
+
 def _heavy_texts(rows: DataFrame, ranges: int) -> DataFrame:
     """Hashes of texts with over a quarter of a range's share of rows, and into how many parts to cut each.
 
@@ -43,9 +47,12 @@ def exact_duplicates(docs: DataFrame, normalise=lambda text: text, keep: str = "
     best_first = F.desc_nulls_last("doc_id") if keep == "largest" else F.asc_nulls_last("doc_id")
     best = F.max if keep == "largest" else F.min
 
-    placed = (rows.join(heavy, "_hash", "left").select("doc_id", "text", part.alias("part"))
-              .repartitionByRange("text", "part").sortWithinPartitions("text", "part", best_first))
-    run = Window.partitionBy("text", "part")
+    # splitters are sampled on the driver, so they hold the head of a text and its hash, not all of it
+    place = [F.col("head"), F.col("_hash"), F.col("part")]
+    placed = (rows.join(heavy, "_hash", "left")
+              .select("doc_id", "text", "_hash", part.alias("part"), F.substring("text", 1, HEAD).alias("head"))
+              .repartitionByRange(*place).sortWithinPartitions(*place, "text", best_first))
+    run = Window.partitionBy(*place, "text")
     runs = written(placed.select(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), "part",
         F.row_number().over(run.orderBy(best_first)).alias("place"),

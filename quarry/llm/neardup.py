@@ -61,7 +61,7 @@ def sketch(sets: list[np.ndarray], bins: int = BINS) -> np.ndarray:
     """Fast similarity sketches of non-empty sets, one row of 16-bit coordinates for each."""
     none = ~np.uint64(0)
     filled = np.full(len(sets) * bins, none)
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     items, owners = np.concatenate([np.zeros(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), sizes)
     for turn in range(2 * bins):
         if not len(items):

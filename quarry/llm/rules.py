@@ -108,20 +108,20 @@ class IsolationForest:
     sample: int
 
     @classmethod
-    def fit(cls, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> IsolationForest:
+    def fit(cls, rows: np.ndarray, space: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> IsolationForest:
+        """Isolate `rows` with splits anywhere in the range of `space`, even where `rows` are all alike."""
         random = np.random.default_rng(seed)
         sample = min(sample, len(rows))
         most = max(int(np.ceil(np.log2(max(sample, 2)))), 1)
         made = []
         for _ in range(trees):
             nodes: list[list[float]] = []
-            waiting = [(rows[random.choice(len(rows), sample, replace=False)], 0, -1, 0)]
+            waiting = [(rows[random.choice(len(rows), sample, replace=False)], 0, -1, 0, space.min(axis=0), space.max(axis=0))]
             while waiting:
-                part, depth, parent, side = waiting.pop()
+                part, depth, parent, side, low, high = waiting.pop()
                 if parent >= 0:
                     nodes[parent][2 + side] = len(nodes)
-                low, high = (part.min(axis=0), part.max(axis=0)) if len(part) else (0, 0)
-                open_features = np.flatnonzero(np.asarray(high) > np.asarray(low))
+                open_features = np.flatnonzero(high > low)
                 if depth >= most or len(part) < 2 or not len(open_features):
                     nodes.append([-1, 0.0, 0, 0, depth + float(average_path(len(part)))])
                     continue
@@ -130,7 +130,9 @@ class IsolationForest:
                 here = len(nodes)
                 nodes.append([feature, value, 0, 0, 0.0])
                 left = part[:, feature] <= value
-                waiting += [(part[left], depth + 1, here, 0), (part[~left], depth + 1, here, 1)]
+                below, above = high.copy(), low.copy()
+                below[feature] = above[feature] = value
+                waiting += [(part[left], depth + 1, here, 0, low, below), (part[~left], depth + 1, here, 1, above, high)]
             table = np.array(nodes)
             made.append((table[:, 0].astype(int), table[:, 1], table[:, 2:4].astype(int), table[:, 4]))
         return cls(made, sample)
@@ -174,19 +176,24 @@ def choose_limit(counts: dict[tuple[int, int], int], loss_price: float) -> float
     return float(best[len(best) // 2]) / SCORE_BINS if gain.max() > 0 else None
 
 
-def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 50.0, max_rows: int = 20_000) -> DataFrame:
+def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 40.0, max_rows: int = 20_000) -> DataFrame:
     """`figures` with base_failed, the forest's anomaly score, and whether the document is kept.
 
-    The forest is fitted on at most `max_rows` documents that pass the base rules (the first by a
-    hash of doc_id) and scores all. `labels` holds doc_id and quality (1 is good, 0 bad); all of them
+    The forest looks at no more than `max_rows` documents that pass the base rules (the first by a
+    hash of doc_id). It is built from the good ones among them, with splits over the range of all,
+    and scores every document. `labels` holds doc_id and quality (1 is good, 0 bad). All labels
     calibrate the threshold, where losing a good document counts as `loss_price` bad ones let through.
     Without labels of both kinds nothing is rejected beyond the base rules.
     """
     spark = figures.sparkSession
     ship_package(spark)
-    passing = figures.filter(f"not ({BASE_FAILED})")
-    rows = passing.orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_rows).select(*FEATURES).collect()
-    forest = spark.sparkContext.broadcast(IsolationForest.fit(np.array(rows)) if rows else None)
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").filter("quality in (0, 1)")
+    good = known.filter("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
+    rows = (figures.filter(f"not ({BASE_FAILED})").join(good, "doc_id", "left")
+            .orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_rows).select("good", *FEATURES).collect())
+    space = np.array([r[1:] for r in rows])
+    usual = space[[r.good is not None for r in rows]] if rows else space
+    forest = spark.sparkContext.broadcast(IsolationForest.fit(usual, space) if len(usual) else None)
 
     @F.pandas_udf("double")
     def anomaly(*columns: pd.Series) -> pd.Series:
@@ -195,7 +202,6 @@ def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 50.0
 
     scored = written(figures.select("*", F.expr(BASE_FAILED).alias("base_failed"), anomaly(*FEATURES).alias("anomaly")),
                      "rule-scores")
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").filter("quality in (0, 1)")
     bins = (scored.filter("not base_failed").join(known, "doc_id")
             .groupBy(F.ceil(F.col("anomaly") * SCORE_BINS).alias("bin"), "quality").count().collect())
     limit = choose_limit({(r["bin"], r["quality"]): r["count"] for r in bins}, loss_price)
