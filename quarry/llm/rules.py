@@ -176,7 +176,7 @@ def choose_limit(counts: dict[tuple[int, int], int], loss_price: float) -> float
     return float(best[len(best) // 2]) / SCORE_BINS if gain.max() > 0 else None
 
 
-def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 40.0, max_rows: int = 20_000) -> DataFrame:
+def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 20.0, max_rows: int = 20_000) -> DataFrame:
     """`figures` with base_failed, the forest's anomaly score, and whether the document is kept.
 
     The forest looks at no more than `max_rows` documents that pass the base rules (the first by a
