@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal text: optional sign, digits, at most one decimal point ('5.', '.5' allowed).
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Whole numbers only: optional sign and digits.
-WHOLE_TEXT = r"^[+-]?[0-9]+$"
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def parse_double(text: Column) -> Column:

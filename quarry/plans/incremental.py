@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.incremental import MeanScoreTable, monthly_batches
-from quarry.session import table_location
+from quarry.session import new_table_location
 from quarry.sources.tables import read_table
 
 
@@ -18,9 +18,5 @@ def upsert_by_month(reviews: DataFrame, folder: str) -> DataFrame:
 
 
 def upsert_rating_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean score per (user, product) kept by merging the reviews month by month."""
-    import hashlib
-
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:12]
-    return upsert_by_month(read_table(spark, folder, "reviews"),
-                           table_location(spark, "rating_table", digest))
+    """Mean score per (user, product) kept by merging the reviews month by month into a new table."""
+    return upsert_by_month(read_table(spark, folder, "reviews"), new_table_location(spark, "rating_table"))

@@ -19,7 +19,7 @@ from quarry.operators import profiling
 from quarry.operators.encoding import CategoryDictionaries, category_index, feature_vector
 from quarry.operators.vocabulary import Vocabulary, fit_vocabulary, token_flags, token_frequency, vocabulary_table
 from quarry.plans import sqltext
-from quarry.session import table_location
+from quarry.session import new_table_location, table_location
 from quarry.sources.tables import read_table, replace_table
 
 # The 34 text columns of a staged listing snapshot, in staging order.
@@ -72,7 +72,7 @@ def ingest_listings(raw: DataFrame, staged_path: str) -> DataFrame:
 def ingest_listings_job(spark: SparkSession, folder: str) -> DataFrame:
     """The listing snapshot staged as text, replacing the staged table."""
     raw = read_table(spark, folder, "listings")
-    return ingest_listings(raw, table_location(spark, "listings", "staged"))
+    return ingest_listings(raw, new_table_location(spark, "listings", "staged"))
 
 
 INGEST_LISTINGS_SQL = f"SELECT {', '.join(LISTING_COLUMNS)} FROM listings"
@@ -133,7 +133,7 @@ def prepare_listings_job(spark: SparkSession, folder: str,
     raw = read_table(spark, folder, "listings")
     prepared = prepare_listings(raw, min_count)
     replace_table(prepared.vocabulary.to_frame(spark), table_location(spark, "listings", "vocabulary"))
-    return replace_table(prepared.clean, table_location(spark, "listings", "clean"))
+    return replace_table(prepared.clean, new_table_location(spark, "listings", "clean"))
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:

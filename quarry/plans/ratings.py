@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import profiling
 from quarry.operators import ratings as R
 from quarry.plans import sqltext
-from quarry.session import table_location
+from quarry.session import new_table_location
 from quarry.sources.tables import read_table
 
 DEFAULT_TRAIN_FRACTION = 0.9
@@ -32,13 +32,13 @@ def ingest_reviews(reviews: DataFrame, store: str) -> DataFrame:
     flagged = R.flag_reviews(reviews)
     flagged.write.mode("overwrite").partitionBy("quality").parquet(store)
     spark = reviews.sparkSession
-    return (spark.read.parquet(store).where(F.col("quality") == "usable")
+    return (spark.read.schema(flagged.schema).parquet(store).where(F.col("quality") == "usable")
             .select(*R.RATING_COLUMNS))
 
 
 def ingest_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
     """Usable reviews stored as the rating table; the rest quarantined."""
-    return ingest_reviews(read_table(spark, folder, "reviews"), table_location(spark, "reviews", "ingested"))
+    return ingest_reviews(read_table(spark, folder, "reviews"), new_table_location(spark, "reviews", "ingested"))
 
 
 def usable_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -87,6 +88,11 @@ def table_location(spark: SparkSession, *names: str) -> str:
     return "/".join([store_dir(spark), *names])
 
 
+def new_table_location(spark: SparkSession, *names: str) -> str:
+    """A location of this run alone, so that results of earlier runs stay readable."""
+    return table_location(spark, *names, uuid.uuid4().hex)
+
+
 _SHIPPED: set[str] = set()
 
 
