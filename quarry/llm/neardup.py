@@ -9,7 +9,7 @@ of a few passes.
 
 Documents that agree in a whole band of coordinates are compared. First each with the smallest of
 its band, which joins most of a group at once; then only pairs that the first comparison left in
-different components. A pair must agree well in the whole sketch before its texts are fetched,
+different components. A pair must agree well in the whole sketch before its sets are compared,
 and a link counts only if the full shingle sets confirm it.
 """
 
@@ -116,38 +116,68 @@ def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-#: Members of a band that one task compares with as many others.
-TILE = 1000
+#: Shingles of the documents in a tile; each document counts as 100 more, for its sketch.
+TILE_SHINGLES = 400_000
 
 
-def _promising_across(members: DataFrame) -> DataFrame:
-    """The pairs of different components in one band whose sketches agree well enough.
+def _shingles(texts: DataFrame) -> DataFrame:
+    """The shingle set of each text (doc_id, text) that has one, as sorted 64-bit fingerprints."""
 
-    `members` holds key, members (of the key), doc_id, component and sketch. Sketches are compared
-    as arrays, so pairs that don't agree never become rows. A band with many members is cut into
-    tiles, and every two of its tiles meet in a group of their own.
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            sets = shingle_sets(batch.column("text").to_pylist())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
+                                              "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+
+    return texts.mapInArrow(measure, "doc_id long, shingles binary").filter("length(shingles) > 0")
+
+
+def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other non-empty sets have at least `percent` of the union with `one` in common."""
+    sizes = np.array([len(s) for s in others])
+    items = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, items), len(one) - 1)] == items
+    common = np.add.reduceat(found.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(one) + sizes - common)
+
+
+def _links_across(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join different components of a band, as few as keep them joined.
+
+    `members` holds band, key, weight (of the key's members), doc_id, component, sketch and
+    shingles. Pairs are compared as arrays and never become rows; a pair is compared in the first
+    band that it shares. A band with much to compare is cut into tiles, and every two of its tiles
+    meet in a group of their own.
     """
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    tiles = F.ceil(F.col("weight") / TILE_SHINGLES).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
-    tiled = (members.select("key", "doc_id", "component", "sketch", own.alias("own"),
+    tiled = (members.select("band", "key", "doc_id", "component", "sketch", "shingles", own.alias("own"),
                             F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def compare(key, rows):
-        low, high = key[1].as_py(), key[2].as_py()
-        names, groups, own = (rows.column(c).to_numpy() for c in ("doc_id", "component", "own"))
+        band, _, low, high = (k.as_py() for k in key)
+        names, groups, own = (rows.column(c).to_numpy().copy() for c in ("doc_id", "component", "own"))
         table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(len(names), -1)
+        sets = [np.frombuffer(s, dtype=np.uint64) for s in rows.column("shingles").to_pylist()]
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        links = []
         for i in left.tolist():
             others = right[(groups[right] != groups[i]) & ((low != high) | (right > i))]
-            good = others[(table[others] == table[i]).mean(axis=1) >= LEAST_AGREEMENT]
-            if len(good):
-                pairs.append(np.stack([np.minimum(names[i], names[good]), np.maximum(names[i], names[good])]))
-        a, b = np.concatenate(pairs, axis=1)
+            same = table[others] == table[i]
+            good = same.sum(axis=1) >= LEAST_AGREEMENT * BINS
+            first = same[good].reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+            others = others[good][first == band]
+            if not len(others):
+                continue
+            for j in others[_similar(sets[i], [sets[j] for j in others], percent)].tolist():
+                if groups[j] != groups[i]:
+                    links.append((names[i], names[j]))
+                    groups[groups == groups[j]] = groups[i]
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    return tiled.groupBy("key", "low", "high").applyInArrow(compare, "a long, b long")
+    return tiled.groupBy("band", "key", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -185,30 +215,31 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = written(measured.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets)
                       .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("members")), "shingle-classes")
     firsts = (measured.join(classes.select("first", *sets), [*sets]).filter("doc_id = first")
-              .select("doc_id", "sketch").dropDuplicates(["doc_id"]))
+              .select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]))
 
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     width = 2 * BAND_ROWS
-    banded = firsts.select("doc_id", "sketch", band.alias("band")).select(
-        "doc_id", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key"))
+    banded = firsts.select("doc_id", "n_shingles", "sketch", band.alias("band")).select(
+        "doc_id", "n_shingles", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key"))
     shared = (banded.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members"))
               .filter("members > 1").select("key", "hub"))
     members = written(banded.join(shared, "key"), "band-members")
     candidates = members.select("doc_id").distinct()
     texts = written(rows.join(candidates, "doc_id", "left_semi"), "candidate-texts")
-    sketches = written(firsts.join(candidates, "doc_id", "left_semi"), "candidate-sketches")
+    sketches = written(firsts.drop("n_shingles").join(candidates, "doc_id", "left_semi"), "candidate-sketches")
 
     stars = members.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = written(_confirmed(_promising(stars, sketches), texts, percent), "links")
     joined = connected_components(links).withColumnRenamed("id", "doc_id")
 
     placed = (members.join(joined, "doc_id", "left")
-              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                       F.count(F.lit(1)).alias("members")).filter("low != high").select("key", "members"))
-    rest = (_promising_across(placed.join(mixed, "key").join(sketches, "doc_id")).distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = written(_confirmed(rest, texts, percent), "links")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.sum(F.col("n_shingles") + 100).alias("weight"))
+             .filter("low != high").select("band", "key", "weight"))
+    apart = written(placed.drop("n_shingles").join(mixed, ["band", "key"]), "mixed-bands")
+    shingles = _shingles(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"))
+    more = written(_links_across(apart.join(sketches.join(shingles, "doc_id"), "doc_id"), percent), "links")
     components = connected_components(links.union(more)).withColumnRenamed("id", "first")
 
     grouped = (classes.join(components, "first", "left")

@@ -6,6 +6,7 @@ All texts are made up for the test.
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def test_near_duplicates(docs):
 
 
 def test_bands_of_many_unlinked_documents(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "TILE", 4)
+    monkeypatch.setattr(neardup, "TILE_SHINGLES", 600)
     base = [f"w{i}" for i in range(60)]
     texts = [" ".join(base[:40] + [f"v{k}x{i}" for i in range(20)]) for k in range(12)] + [" ".join(base)] * 2
     texts += [" ".join(base[:59] + ["end"])]
@@ -59,6 +60,28 @@ def test_bands_of_many_unlinked_documents(spark, monkeypatch):
     assert found == {**{i: i for i in range(13)}, 13: 12, 14: 12}
 
 
+def test_components_of_borderline_copies_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "TILE_SHINGLES", 4000)
+    rng = random.Random(7)
+    texts = []
+    for _ in range(90):  # each copy has its own few words changed, so pairs lie around the threshold
+        words = [f"w{i}" for i in range(150)]
+        for at in rng.sample(range(150), rng.randint(1, 5)):
+            words[at] = f"v{rng.randint(0, 3)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    links = [(i, j) for j in range(len(texts)) for i in range(j)
+             if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert 100 < len(links) < 3000
+    for _ in texts:
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(rows).collect()}
+    assert found == dict(enumerate(component)) and len(set(component)) > 1
+
+
 def test_repeated_passages(docs):
     found = repeats.remove_repeats(docs).filter("doc_id >= 5").orderBy("doc_id").collect()
     assert [(r.n_removed, r.n_spans) for r in found] == [(0, 0), (len(LONG), 1), (0, 0), (0, 0)]
