@@ -4,7 +4,7 @@ Layout under the table folder:
     pairs/v=<n>/bucket=<b>/      (user_id, product_id, score_sum, reviews) of bucket b,
                                  rewritten by version n
     manifest/v=<n>/              one row per bucket: the version holding its current rows,
-                                 and the batch id merged by version n (if any)
+                                 and the last stream batch merged so far (if any)
     merged_ids/v=<n>/month=<m>/  review ids first merged by version n, by review month
 
 Rows live in hash buckets of (user_id, product_id), so a merge rewrites only the buckets
@@ -16,7 +16,7 @@ Two ways to make a merge count each review once:
 - the ledger: reviews whose id was merged before are dropped (only the ledger months the
   batch touches are read), so merging a batch twice writes nothing;
 - a batch id: a stream that already deduplicates reviews in its own state passes its
-  micro-batch id, and a batch id committed before is skipped.
+  micro-batch id, and a batch no later than the last one merged is skipped.
 Keys are compared exactly as stored.
 """
 
@@ -74,11 +74,11 @@ class MeanScoreTable:
                             (F.col("score_sum") / F.col("reviews")).alias("score"),
                             F.col("reviews").cast("bigint").alias("reviews"))
 
-    def _committed_batches(self) -> set[int]:
-        manifest = self._read("manifest")
-        if manifest is None:
-            return set()
-        return {r[0] for r in manifest.where(F.col("batch_id").isNotNull()).select("batch_id").distinct().collect()}
+    def _last_batch(self, version: int) -> int | None:
+        """The latest stream batch that the version holds; batch ids of a stream only rise."""
+        if version == 0:
+            return None
+        return self.spark.read.parquet(f"{self.folder}/manifest/v={version}").agg(F.max("batch_id")).first()[0]
 
     # -- writing ----------------------------------------------------------------------
     def _bucket(self) -> F.Column:
@@ -86,9 +86,10 @@ class MeanScoreTable:
 
     def merge(self, reviews: DataFrame, batch_id: int | None = None, use_ledger: bool = True) -> int:
         """Merge a batch of reviews; returns the version now current."""
-        if batch_id is not None and batch_id in self._committed_batches():
-            return self.version()
         current = self.version()
+        last = self._last_batch(current)
+        if batch_id is not None and last is not None and batch_id <= last:
+            return current
         usable = (reviews.where(usable_score(F.col("score")))
                   .select("review_id", "user_id", "product_id", "score",
                           utc_month(F.col("review_time")).alias("month"))
@@ -115,13 +116,13 @@ class MeanScoreTable:
                               (F.coalesce("score_sum", F.lit(0.0)) + F.coalesce("_sum", F.lit(0.0))).alias("score_sum"),
                               (F.coalesce("reviews", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("reviews"),
                               "bucket"))
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/pairs/v={nxt}")
+            merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.folder}/pairs/v={nxt}")
         if use_ledger:
             (fresh.select("review_id", "month").write.mode("overwrite").partitionBy("month")
              .parquet(f"{self.folder}/merged_ids/v={nxt}"))
         for b in touched:
             placement[b] = nxt
-        rows = [(b, placement.get(b), batch_id) for b in range(self.buckets)]
+        rows = [(b, placement.get(b), last if batch_id is None else batch_id) for b in range(self.buckets)]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.folder}/manifest/v={nxt}"))
         return nxt
