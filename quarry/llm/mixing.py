@@ -171,6 +171,7 @@ def plan_mix(docs: DataFrame, carry: list[str], shards: int, weights: tuple[floa
         return pd.Series([[shard_of(seed, shards, quotas, s, rank(s, b, k, p)) for k in range(c)]
                           for s, b, p, c in zip(source, block, passes, copies)], dtype=object)
 
+    shards_of = shards_of.asNondeterministic()  # or a filter on its result would run it a second time
     in_part = (F.col("_draw") < F.col("_cut")) | F.coalesce("_fills", F.lit(False))
     taken = (with_source(rows).join(cut_table, "_source", "left").join(fillers, ["_source", "_draw"], "left")
              .withColumn("_copies", F.col("_passes") + F.coalesce(in_part.cast("int"), F.lit(0))))
