@@ -8,10 +8,16 @@ window group limit before the shuffle, so no task ever receives a whole column.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import ship_package
+
 _SEP = "\u0001"
 
 
@@ -58,6 +64,26 @@ def summary_statistics(df: DataFrame, cols: list[str]) -> DataFrame:
     return _long(df.agg(*aggs))
 
 
+def describe_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """One row per column, text columns included: non-null count, mean, sample stddev and range.
+
+    The range of a number is in min_number and max_number, that of text, in binary order, in
+    min_text and max_text; what doesn't apply to a column is null.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def figures(c: str):
+        x = F.col(f"`{c}`")
+        number = isinstance(types[c], T.NumericType)
+        numbers = [f(x) if number else F.lit(None) for f in (F.avg, F.stddev_samp, F.min, F.max)]
+        texts = [F.lit(None) if number else f(x) for f in (F.min, F.max)]
+        return F.struct(F.lit(c).alias("column_name"), F.count(x).alias("count"),
+                        *[v.cast("double").alias(n) for v, n in zip(numbers, ("mean", "stddev", "min_number", "max_number"))],
+                        *[v.cast("string").alias(n) for v, n in zip(texts, ("min_text", "max_text"))])
+
+    return df.agg(F.array(*[figures(c) for c in cols]).alias("figures")).select(F.inline("figures"))
+
+
 def quality_figures(df: DataFrame, null_cols: list[str], numeric_cols: list[str],
                     category_cols: list[str], probes: list[tuple[str, object]]) -> DataFrame:
     """Nulls, summary statistics, distinct category counts and probe hits in one aggregation."""
@@ -97,12 +123,31 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def column_value_profile(df: DataFrame, cols: list[str] | None = None, n: int = 20) -> DataFrame:
-    """The first n distinct values of each column, null first then binary order, with counts."""
+    """The first n distinct values of each column, null first then binary order, with counts.
+
+    Each task finds the first values of its own rows. Only these are merged, and only the n that
+    remain for each column are counted, so other values, free text above all, are never shuffled.
+    """
     cols = cols or df.columns
-    counts = value_counts(df, cols)
+    ship_package(df.sparkSession)
+
+    def first_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = [pa.array([], pa.string()) for _ in cols]
+        for batch in batches:
+            for i, values in enumerate(batch.columns):
+                seen = pa.concat_arrays([first[i], values.cast(pa.string())]).unique()
+                first[i] = seen.take(pc.array_sort_indices(seen, null_placement="at_start")[:n])
+        for name, values in zip(cols, first):
+            yield pa.RecordBatch.from_pydict({"column_name": pa.array([name] * len(values), pa.string()), "value": values})
+
+    texts = df.select([F.col(f"`{c}`").cast("string").alias(c) for c in cols])
     order = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_first())
-    ranked = counts.withColumn("position", F.row_number().over(order))
-    return ranked.where(F.col("position") <= n).select("column_name", "position", "value", "rows")
+    first = (texts.mapInArrow(first_values, "column_name string, value string").distinct()
+             .withColumn("position", F.row_number().over(order)).where(F.col("position") <= n))
+    melted = texts.unpivot([], [F.col(f"`{c}`") for c in cols], "_column", "_value")
+    return (melted.join(F.broadcast(first), (F.col("_column") == F.col("column_name"))
+                        & F.col("_value").eqNullSafe(F.col("value")))
+            .groupBy("column_name", "position", "value").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def category_domains(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -202,6 +202,25 @@ SELECT token, CAST(occurrences AS BIGINT) AS occurrences, {sqltext.token_name('t
 FROM counts"""
 
 
+def describe_clean_listings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary statistics of every column of the clean listings, text columns included."""
+    clean = clean_listings(read_table(spark, folder, "listings"), Vocabulary(()))
+    return profiling.describe_columns(clean, [c for c, _ in CLEAN_NUMERIC] + CATEGORY_COLUMNS)
+
+
+def _sql_description(column: str, number: bool) -> str:
+    numbers = [f"{f}({column})" if number else "NULL" for f in ("avg", "stddev_samp", "min", "max")]
+    texts = ["NULL" if number else f"{f}({column})" for f in ("min", "max")]
+    names = ("mean", "stddev", "min_number", "max_number")
+    return (f"SELECT '{column}' AS column_name, count({column}) AS count, "
+            + ", ".join(f"CAST({v} AS DOUBLE) AS {n}" for v, n in zip(numbers, names))
+            + f", CAST({texts[0]} AS VARCHAR) AS min_text, CAST({texts[1]} AS VARCHAR) AS max_text FROM clean")
+
+
+DESCRIBE_CLEAN_LISTINGS_SQL = f"WITH clean AS ({PREPARE_LISTINGS_SQL}) " + " UNION ALL ".join(
+    [_sql_description(c, True) for c, _ in CLEAN_NUMERIC] + [_sql_description(c, False) for c in CATEGORY_COLUMNS])
+
+
 def category_domains_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per value of each category column of the clean listings."""
     clean = clean_rows(spark, folder).clean

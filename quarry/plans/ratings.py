@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators import profiling
 from quarry.operators import ratings as R
 from quarry.plans import sqltext
-from quarry.session import new_table_location
+from quarry.session import checkpoint_root, new_table_location
 from quarry.sources.tables import read_table
 
 DEFAULT_TRAIN_FRACTION = 0.9
@@ -120,7 +120,8 @@ def encoded_ratings(spark: SparkSession, folder: str) -> DataFrame:
     Scoring, splitting and evaluation all read this table several times; materialising it
     keeps them from re-reading and re-aggregating the raw reviews for every action.
     """
-    pairs = R.dedup_ratings(usable_ratings(spark, folder))
+    checkpoint_root(spark)
+    pairs = R.dedup_ratings(usable_ratings(spark, folder)).checkpoint()
     return R.encode_ratings(pairs, R.user_dictionary(pairs), R.product_dictionary(pairs)).checkpoint()
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering
 from quarry.plans import listings as L
-from quarry.session import table_location
+from quarry.session import checkpoint_root, table_location
 from quarry.sources.tables import read_table, replace_table
 
 # Features of the stand-in segmentation, in vector order.
@@ -117,7 +117,8 @@ def fitted_segments(spark: SparkSession, folder: str, k: int = DEFAULT_K, seed:
                     split_seed: int = 18):
     """Features, 80/20 split by id, and k-means fitted on the training rows."""
     feats = L.listing_features(L.clean_rows(spark, folder))
-    rows = L.split_by_key(feats.rows, "id", 0.2, split_seed)
+    checkpoint_root(spark)
+    rows = L.split_by_key(feats.rows, "id", 0.2, split_seed).checkpoint()  # the fit and all figures read them
     train = rows.where(F.col("split") == "train")
     model = clustering.fit_kmeans(train, "features", k=k, seed=seed)
     return rows, model

@@ -45,15 +45,3 @@ def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", user: str
     df = spark.read.format(fmt).options(**options).load(path)
     return df.select(df[user].cast("string").alias("user_id"), df[item].cast("string").alias("product_id"),
                      df[score].cast("double").alias("score"))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
-
-    The check reads at most max_rows + 1 rows; above the bound the join falls back to a
-    shuffled join (with adaptive skew handling) instead of broadcasting unbounded data.
-    """
-    from pyspark.sql import functions as F
-
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df

@@ -51,12 +51,3 @@ def test_ratings_load_from_any_source_with_three_columns(spark, scratch):
         .write.json(f"{scratch}/ratings")
     got = read_ratings(spark, f"{scratch}/ratings", "json", "UserId", "ProductId", "Score")
     assert got.columns == ["user_id", "product_id", "score"] and got.first()["score"] == 4.0
-
-
-def test_broadcast_only_below_the_bound(spark):
-    from quarry.sources.tables import broadcast_if_small
-
-    small = spark.range(3)
-    big = spark.range(50)
-    assert broadcast_if_small(small, 10) is not small  # marked for broadcast
-    assert broadcast_if_small(big, 10) is big  # left to a shuffled join
