@@ -25,6 +25,9 @@ SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 CAPITALS = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 MARKS = np.isin(np.arange(256), list(b"!?.,;:"))
 
+#: Characters of a usual word; a text of such words has the middle figure for length.
+USUAL_LENGTH = 5
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Base rules: too short, or more than half of the words in repeated three-word windows.
 BASE_FAILED = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
@@ -69,10 +72,13 @@ def text_figures(texts: list[str | None]) -> dict[str, np.ndarray]:
         "n_repeat_words": np.bincount(owners[in_repeat], minlength=size)}
     per_word = np.maximum(n_words, 1)
     chars = np.maximum(figures["word_chars"], 1)
-    figures |= {"f_length": figures["word_chars"] / per_word, "f_symbols": figures["n_symbols"] / per_word,
+    marks = batch.per_text(MARKS[body])
+    # all from 0 to 1, so that one extreme text can't stretch the range that splits are drawn from
+    figures |= {"f_length": figures["word_chars"] / (figures["word_chars"] + USUAL_LENGTH * per_word),
+                "f_symbols": figures["n_symbols"] / (figures["n_symbols"] + per_word),
                 "f_lines": figures["n_dup_lines"] / np.maximum(np.bincount(line_owners, minlength=size), 1),
                 "f_repeats": figures["n_repeat_words"] / per_word,
-                "f_capitals": batch.per_text(CAPITALS[body]) / chars, "f_marks": batch.per_text(MARKS[body]) / per_word}
+                "f_capitals": batch.per_text(CAPITALS[body]) / chars, "f_marks": marks / (marks + per_word)}
     return figures
 
 
@@ -179,21 +185,23 @@ def choose_limit(counts: dict[tuple[int, int], int], loss_price: float) -> float
 def find_unusual(figures: DataFrame, labels: DataFrame, loss_price: float = 20.0, max_rows: int = 20_000) -> DataFrame:
     """`figures` with base_failed, the forest's anomaly score, and whether the document is kept.
 
-    The forest looks at no more than `max_rows` documents that pass the base rules (the first by a
-    hash of doc_id). It is built from the good ones among them, with splits over the range of all,
-    and scores every document. `labels` holds doc_id and quality (1 is good, 0 bad). All labels
-    calibrate the threshold, where losing a good document counts as `loss_price` bad ones let through.
+    The forest is built from good documents that pass the base rules, with splits over the range of
+    all that pass, labelled or not, and scores every document. Its trees draw their samples from the
+    first `max_rows` of these good documents by a hash of doc_id, so how few of all documents have
+    labels doesn't matter. `labels` holds doc_id and quality (1 is good, 0 bad). All labels calibrate
+    the threshold, where losing a good document counts as `loss_price` bad ones let through.
     Without labels of both kinds nothing is rejected beyond the base rules.
     """
     spark = figures.sparkSession
     ship_package(spark)
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").filter("quality in (0, 1)")
-    good = known.filter("quality = 1").select("doc_id").distinct().withColumn("good", F.lit(True))
-    rows = (figures.filter(f"not ({BASE_FAILED})").join(good, "doc_id", "left")
-            .orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_rows).select("good", *FEATURES).collect())
-    space = np.array([r[1:] for r in rows])
-    usual = space[[r.good is not None for r in rows]] if rows else space
-    forest = spark.sparkContext.broadcast(IsolationForest.fit(usual, space) if len(usual) else None)
+    good = known.filter("quality = 1").select("doc_id").distinct()
+    passed = figures.filter(f"not ({BASE_FAILED})")
+    rows = (passed.join(good, "doc_id").orderBy(F.xxhash64("doc_id"), *FEATURES).limit(max_rows)
+            .select(*FEATURES).collect())
+    ends = passed.agg(*[F.min(c) for c in FEATURES], *[F.max(c) for c in FEATURES]).first()
+    space = np.array(ends).reshape(2, -1)
+    forest = spark.sparkContext.broadcast(IsolationForest.fit(np.array(rows), space) if rows else None)
 
     @F.pandas_udf("double")
     def anomaly(*columns: pd.Series) -> pd.Series:

@@ -132,6 +132,28 @@ def test_rules_keep_good_documents(spark, data_root):
     assert shares[1] > 0.97 and shares[0] < 0.3
 
 
+def test_few_labels_among_many_documents(spark):
+    odd = "id % 200 = 1"
+    figures = spark.range(20_000).selectExpr(
+        "id as doc_id", "100L as n_words", "500L as word_chars", "0L as n_symbols", "0L as n_dup_lines",
+        "0L as n_repeat_words", "0.5 + id % 7 / 100 as f_length", f"if({odd}, 0.9, id % 11 / 100) as f_symbols",
+        f"if({odd}, 0.8, 0) as f_lines", "id % 5 / 100 as f_repeats", "id % 3 / 100 as f_capitals", "id % 13 / 100 as f_marks")
+    figures = figures.select("doc_id", *[F.col(c).cast("double") if c in rules.FEATURES else c for c in figures.columns[1:]])
+    labels = figures.filter("doc_id % 200 < 2").selectExpr("doc_id", "1 - doc_id % 200 as quality")
+    kept = rules.find_unusual(figures, labels, max_rows=50).filter("kept").select("doc_id")
+    assert kept.filter("doc_id % 200 = 1").isEmpty()
+    assert kept.join(labels, "doc_id").count() == 100 and kept.count() > 18_000
+
+
+def test_one_extreme_document_hides_no_others(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    extreme = " ".join(f"{i}" + "#!" * 5000 for i in range(60))  # made up for the test
+    more = spark.createDataFrame([(-1, extreme)], "doc_id long, text string")
+    found = rules.find_unusual(rules.rule_statistics(docs.select("doc_id", "text").union(more)), labels)
+    bad = found.filter("not base_failed").join(labels.filter("quality = 0"), "doc_id")
+    assert bad.filter("kept").count() < 0.3 * bad.count()
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame(
         [(1, "http://WWW.Example.org/es/1"), (2, "http://example.org/en/12?x"), (3, "https://a.com/de/"), (4, "nothing"),
