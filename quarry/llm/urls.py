@@ -16,6 +16,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.tables import written
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
 
@@ -68,13 +69,13 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8,
-                     min_rows: int = 20, max_rules: int = 1000) -> list[tuple[frozenset[str], float]]:
+                     min_rows: int = 20) -> list[tuple[frozenset[str], float]]:
     """Token combinations whose URLs are blocked with at least `min_confidence`.
 
     A combination counts from a share of `min_support` and from `min_rows` URLs on.
     `labelled` holds url and blocked (boolean); rows with a null in either are passed over. A rule
-    is dropped if some of its tokens alone block as surely. At most `max_rules` remain, the surest
-    and then the most frequent first, which bounds what matching sends to every task.
+    is dropped if some of its tokens alone block as surely. All others remain, the surest first;
+    `min_support` bounds how many there are to send to every task.
     """
     tokens = F.concat(url_tokens(F.col("url")), F.when(F.col("blocked"), F.array(F.lit(BLOCK))).otherwise(
         F.array().cast("array<string>")))
@@ -83,12 +84,18 @@ def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confid
     if rows < min_rows:
         return []
     model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / rows), minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCK)))
-             .orderBy(F.desc("confidence"), F.size("antecedent"), F.desc("support"), F.sort_array("antecedent"))
-             .limit(max_rules).collect())
+    found = written(model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCK)))
+                    .select(F.sort_array("antecedent").alias("items"), "confidence", "support"), "block-rules")
+    # most redundant rules go here, by their subsets that lack one token; the rest go below
+    shorter = found.select("items", "confidence", F.explode("items").alias("token")).select(
+        "items", "confidence", F.array_remove("items", F.col("token")).alias("part"))
+    known = found.select(F.col("items").alias("part"), F.col("confidence").alias("part_confidence"))
+    redundant = shorter.join(known, "part").filter("part_confidence >= confidence").select("items")
+    left = (found.join(redundant, "items", "left_anti")
+            .orderBy(F.desc("confidence"), F.size("items"), F.desc("support"), "items").collect())
     rules: list[tuple[frozenset[str], float]] = []
-    for row in found:  # surest first, and short before long
-        items = frozenset(row["antecedent"])
+    for row in left:  # surest first, and short before long
+        items = frozenset(row["items"])
         if not any(known <= items for known, _ in rules):
             rules.append((items, row["confidence"]))
     return rules

@@ -170,6 +170,13 @@ def test_learned_url_rules(spark):
     assert [set(items) for items, _ in learned] == [{"path0:win"}]
 
 
+def test_long_variants_of_sure_rules_displace_no_others(spark):
+    rows = [("http://a.b.c.bad.net/d/e/f/g.htm?h=1", True)] * 40  # 12 tokens, in thousands of combinations
+    rows += [(f"http://s{i}.org/win/{i}", i % 10 > 0) for i in range(100)] + [(f"http://s{i}.org/{i}", False) for i in range(100)]
+    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert (frozenset({"path0:win"}), 0.9) in learned and len(learned) < 20
+
+
 def test_archives(spark):
     pages = spark.createDataFrame([(1, "u", "x"), (2, "u", "x"), (3, None, None), (4, "v", ""), (None, "w", "x"), (5, "y", "é")],
                                   "page_id long, url string, html string")
