@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -93,11 +93,11 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 rows[i] = row.tobytes()
             prints = [[int(mix(s + np.uint64(k)).sum().view(np.int64)) if len(s) else 0 for s in sets] for k in (1, 2)]
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "doc_id": batch.column("doc_id"), "text_print": batch.column("text_print"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "print1": pa.array(prints[0], pa.int64()), "print2": pa.array(prints[1], pa.int64()),
                 "sketch": pa.array(rows, pa.binary())})
 
-    return docs.mapInArrow(measure, "doc_id long, n_shingles long, print1 long, print2 long, sketch binary")
+    return docs.mapInArrow(measure, "doc_id long, text_print long, n_shingles long, print1 long, print2 long, sketch binary")
 
 
 def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -110,8 +110,8 @@ def _promising(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
         x, y = (np.frombuffer(b"".join(s), dtype="<u2").reshape(len(s), -1) for s in (one, other))
         return pd.Series((x == y).mean(axis=1))
 
-    left = sketches.select(F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
-    right = sketches.select(F.col("doc_id").alias("b"), F.col("sketch").alias("sketch_b"))
+    left = sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
+    right = sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
     return (pairs.join(left, "a").join(right, "b").filter(agreement("sketch_a", "sketch_b") >= LEAST_AGREEMENT)
             .select("a", "b"))
 
@@ -121,15 +121,15 @@ TILE_SHINGLES = 400_000
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
-    """The shingle set of each text (doc_id, text) that has one, as sorted 64-bit fingerprints."""
+    """The shingle set of each text (node, text) that has one, as sorted 64-bit fingerprints."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1 << 20):
             sets = shingle_sets(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"),
+            yield pa.RecordBatch.from_pydict({"node": batch.column("node"),
                                               "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    return texts.mapInArrow(measure, "doc_id long, shingles binary").filter("length(shingles) > 0")
+    return texts.mapInArrow(measure, "node long, shingles binary").filter("length(shingles) > 0")
 
 
 def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
@@ -144,20 +144,20 @@ def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndar
 def _links_across(members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join different components of a band, as few as keep them joined.
 
-    `members` holds band, key, weight (of the key's members), doc_id, component, sketch and
+    `members` holds band, key, weight (of the key's members), node, component, sketch and
     shingles. Pairs are compared as arrays and never become rows; a pair is compared in the first
     band that it shares. A band with much to compare is cut into tiles, and every two of its tiles
     meet in a group of their own.
     """
     tiles = F.ceil(F.col("weight") / TILE_SHINGLES).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), tiles).cast("int")
-    tiled = (members.select("band", "key", "doc_id", "component", "sketch", "shingles", own.alias("own"),
+    own = F.pmod(F.xxhash64("node"), tiles).cast("int")
+    tiled = (members.select("band", "key", "node", "component", "sketch", "shingles", own.alias("own"),
                             F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
 
     def compare(key, rows):
         band, _, low, high = (k.as_py() for k in key)
-        names, groups, own = (rows.column(c).to_numpy().copy() for c in ("doc_id", "component", "own"))
+        names, groups, own = (rows.column(c).to_numpy().copy() for c in ("node", "component", "own"))
         table = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(len(names), -1)
         sets = [np.frombuffer(s, dtype=np.uint64) for s in rows.column("shingles").to_pylist()]
         left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
@@ -192,71 +192,85 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(compare, "a long, b long"))
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """Component of every document (doc_id, text) under links of at least `percent` similarity.
-
-    Returns doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and kept
-    (whether that is the document itself). Texts without words, null among them, have an empty set
-    and link with nothing. Rows that repeat a doc_id should be removed first: they share a
-    component_id, and of rows with a null doc_id each is kept and linked with nothing. Other
-    columns are ignored.
-    """
+def _judged(docs: DataFrame, percent: int) -> DataFrame:
+    """What near_duplicates returns, and text_print, which tells rows with the same doc_id apart."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                       text_print(F.col("text")).alias("text_print"))
     measured = written(_sketches(rows), "sketches")
     sets = ["n_shingles", "print1", "print2"]
-    # equal sets form a class, which its smallest doc_id stands for
+    # equal sets form a class, a node of the graph, which its smallest doc_id and text stand for
     classes = written(measured.filter("n_shingles > 0 and doc_id is not null").groupBy(*sets)
-                      .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("members")), "shingle-classes")
-    firsts = (measured.join(classes.select("first", *sets), [*sets]).filter("doc_id = first")
-              .select("doc_id", "n_shingles", "sketch").dropDuplicates(["doc_id"]))
+                      .agg(F.min(F.struct("doc_id", "text_print")).alias("first"), F.count(F.lit(1)).alias("members"))
+                      .withColumn("node", F.monotonically_increasing_id()), "shingle-classes")
+    firsts = (measured.join(classes.select("node", "first", *sets), [*sets])
+              .filter("doc_id = first.doc_id and text_print = first.text_print")
+              .select("node", "n_shingles", "sketch").dropDuplicates(["node"]))
 
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
     width = 2 * BAND_ROWS
-    banded = firsts.select("doc_id", "n_shingles", "sketch", band.alias("band")).select(
-        "doc_id", "n_shingles", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key"))
-    shared = (banded.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("members"))
+    banded = firsts.select("node", "n_shingles", "sketch", band.alias("band")).select(
+        "node", "n_shingles", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("key"))
+    shared = (banded.groupBy("key").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("members"))
               .filter("members > 1").select("key", "hub"))
     members = written(banded.join(shared, "key"), "band-members")
-    candidates = members.select("doc_id").distinct()
-    texts = written(rows.join(candidates, "doc_id", "left_semi"), "candidate-texts")
-    sketches = written(firsts.drop("n_shingles").join(candidates, "doc_id", "left_semi"), "candidate-sketches")
+    candidates = members.select("node").distinct()
+    named = classes.join(candidates, "node", "left_semi").select("node", "first.*")
+    texts = written(rows.join(named, ["doc_id", "text_print"]).select("node", "text"), "candidate-texts")
+    sketches = written(firsts.drop("n_shingles").join(candidates, "node", "left_semi"), "candidate-sketches")
 
-    stars = members.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = members.filter("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = written(_confirmed(_promising(stars, sketches), texts, percent), "links")
-    joined = connected_components(links).withColumnRenamed("id", "doc_id")
+    joined = connected_components(links).withColumnRenamed("id", "node")
 
-    placed = (members.join(joined, "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
+    placed = (members.join(joined, "node", "left")
+              .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                F.sum(F.col("n_shingles") + 100).alias("weight"))
              .filter("low != high").select("band", "key", "weight"))
     apart = written(placed.drop("n_shingles").join(mixed, ["band", "key"]), "mixed-bands")
-    shingles = _shingles(texts.join(apart.select("doc_id").distinct(), "doc_id", "left_semi"))
-    more = written(_links_across(apart.join(sketches.join(shingles, "doc_id"), "doc_id"), percent), "links")
-    components = connected_components(links.union(more)).withColumnRenamed("id", "first")
+    shingles = _shingles(texts.join(apart.select("node").distinct(), "node", "left_semi"))
+    more = written(_links_across(apart.join(sketches.join(shingles, "node"), "node"), percent), "links")
+    components = connected_components(links.union(more)).withColumnRenamed("id", "node")
+
+    linked = written(classes.join(components, "node").select("component", "first", *sets), "linked-classes")
+    roots = linked.groupBy("component").agg(F.min("first").alias("root"))
+    grouped = written(linked.join(roots, "component").select(*sets, "root").union(
+        classes.filter("members > 1").join(components, "node", "left_anti").select(*sets, "first")), "rooted-classes")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root.doc_id", "doc_id"))
+    return (measured.select("doc_id", "text_print", *sets).join(grouped, sets, "left")
+            .select("doc_id", "text_print", "n_shingles", component.alias("component_id"), F.expr(
+                "doc_id is null or root is null or (doc_id = root.doc_id and text_print = root.text_print)").alias("kept")))
+
 
-    grouped = (classes.join(components, "first", "left")
-               .select(*sets, F.coalesce("component", "first").alias("component"))
-               .join(classes.filter("members > 1").select(*sets), sets, "left_semi").union(
-                   classes.filter("members = 1").join(components, "first")
-                   .select(*sets, "component")))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return (measured.select("doc_id", *sets).join(grouped, sets, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+def text_print(text: Column) -> Column:
+    return F.xxhash64(text.cast("string"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
+    """Component of every document (doc_id, text) under links of at least `percent` similarity.
+
+    Returns doc_id, n_shingles, component_id (the smallest doc_id that links lead to) and kept
+    (whether that is the document itself). Texts without words, null among them, have an empty set
+    and link with nothing. Different texts with the same doc_id are documents of their own; rows
+    that repeat both should be removed first, as they are kept or dropped together. Of rows with a
+    null doc_id each is kept and linked with nothing. Other columns are ignored.
+    """
+    return _judged(docs, percent).drop("text_print")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The rows of `docs` left when of each group of near-duplicates the smallest doc_id stays."""
-    dropped = near_duplicates(docs, percent).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = (_judged(docs, percent).filter("not kept")
+               .select(F.col("doc_id").alias("_dropped"), F.col("text_print").alias("_print")).distinct())
+    same = (docs["doc_id"].cast("long") == F.col("_dropped")) & (text_print(docs["text"]) == F.col("_print"))
+    return docs.join(dropped, same, "left_anti").select(*docs.columns)
 
 
 def link_corpus(spark: SparkSession, folder: str) -> DataFrame:

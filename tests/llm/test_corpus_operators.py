@@ -50,6 +50,13 @@ def test_near_duplicates(docs):
     assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8}
 
 
+def test_near_copy_with_the_id_of_another_document(spark):
+    other = " ".join(f"other{i}" for i in range(300))
+    rows = [(1, LONG), (7, LONG + " more"), (7, other), (8, other + " more"), (9, "a b c")]
+    left = neardup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {rows[0], rows[2], rows[4]}
+
+
 def test_bands_of_many_unlinked_documents(spark, monkeypatch):
     monkeypatch.setattr(neardup, "TILE_SHINGLES", 600)
     base = [f"w{i}" for i in range(60)]
