@@ -29,7 +29,7 @@ DOCUMENT_CUT, SENTENCE_CUT, OTHER_CUT = 12.0, 14.0, 28.0
 #: Inside sentences longer than this, cuts are allowed every so many ids.
 STRIDE = 64
 
-PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+PIECES = ("doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def sentence_ends(tokens: list[str]) -> np.ndarray:
@@ -98,7 +98,7 @@ def cut_points(ids: np.ndarray, ends: np.ndarray, document_ends: np.ndarray) ->
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int = 1024, end_id: int = 0,
                    stream_ids: int = 1 << 20) -> DataFrame:
-    """Pieces of all documents (doc_id, text), each with its place in a sequence of at most `length` ids.
+    """Pieces of all documents (doc_id, text): their ids and place in a sequence of at most `length` ids.
 
     Every document ends with `end_id`; null and empty texts have that id alone. Documents stay in
     the order in which their partition holds them, and every id lies in exactly one piece. Rows
@@ -132,6 +132,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
             out = pa.RecordBatch.from_pydict({
                 "doc_id": pa.array(names[doc], mask=names[doc] == NO_ID),
                 "start": starts[doc] + begin - (document_ends - counts)[doc], "length": size,
+                "ids": pa.ListArray.from_arrays(edges.astype(np.int32), ids[:done].astype(np.int32)),
                 "ids_crc32": pa.array([zlib.crc32(raw[4 * a:4 * (a + n)]) for a, n in zip(begin.tolist(), size.tolist())],
                                       pa.int64()),
                 "doc_tokens": totals[doc], "sequence_id": sequence + window, "offset": begin - cuts[window]})

@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import content_sort, idplanes, mixing, neardup, packing, quality, repeats, rules, tables, urls, warc
+from quarry.llm import content_sort, encoding, idplanes, mixing, neardup, packing, quality, repeats, rules, tables, urls, warc
 
 LONG = " ".join(f"word{i}" for i in range(400))
 ROWS = [(1, "same text", "a"), (2, "same text", "a"), (2, "same text", "a"), (None, "same text", None), (3, None, "b"),
@@ -107,6 +107,12 @@ def test_token_shards_and_packing_agree(spark, docs):
         ends[p.sequence_id] = p.offset + p.length
 
 
+def test_packed_pieces_hold_their_ids(docs):
+    pieces = packing.pack_documents(docs, length=64).filter("doc_id = 5").orderBy("start").collect()
+    ids, _ = encoding.WordCachedEncoder(encoding.default_vocabulary()).encode([LONG])
+    assert [i for p in pieces for i in p.ids] == [*ids, 0] and all(len(p.ids) == p.length for p in pieces)
+
+
 def test_mix_reaches_targets(spark, docs):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3]) for i in range(3000)]
     table = spark.createDataFrame(rows, SCHEMA)
