@@ -1,0 +1,13 @@
+"""The elastic-net job fits as long as the operator does by default."""
+
+from __future__ import annotations
+
+from quarry.plans import recommend
+
+
+def test_job_does_not_shorten_the_fit(spark, monkeypatch):
+    given = {}
+    monkeypatch.setattr(recommend, "training_split", lambda *_: spark.range(1).selectExpr("'train' as split"))
+    monkeypatch.setattr(recommend.MF, "train_elastic_net", lambda ratings, **settings: given.update(settings))
+    recommend.mf_train_elastic_net_job(spark, "")
+    assert given["rank"] == 10 and given.get("iterations", 10) >= 10
