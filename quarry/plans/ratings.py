@@ -41,9 +41,9 @@ def ingest_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_reviews(read_table(spark, folder, "reviews"), new_table_location(spark, "reviews", "ingested"))
 
 
-def usable_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def usable_ratings(spark: SparkSession, folder: str, table: str = "reviews") -> DataFrame:
     """The rows ingest_reviews keeps, computed without writing."""
-    flagged = R.flag_reviews(read_table(spark, folder, "reviews"))
+    flagged = R.flag_reviews(read_table(spark, folder, table))
     return flagged.where(F.col("quality") == "usable").select(*R.RATING_COLUMNS)
 
 
@@ -114,14 +114,14 @@ SELECT product_id, first_user,
 FROM f"""
 
 
-def encoded_ratings(spark: SparkSession, folder: str) -> DataFrame:
+def encoded_ratings(spark: SparkSession, folder: str, table: str = "reviews") -> DataFrame:
     """Deduplicated, dictionary-encoded ratings, written once to the checkpoint folder.
 
     Scoring, splitting and evaluation all read this table several times; materialising it
     keeps them from re-reading and re-aggregating the raw reviews for every action.
     """
     checkpoint_root(spark)
-    pairs = R.dedup_ratings(usable_ratings(spark, folder)).checkpoint()
+    pairs = R.dedup_ratings(usable_ratings(spark, folder, table)).checkpoint()
     return R.encode_ratings(pairs, R.user_dictionary(pairs), R.product_dictionary(pairs)).checkpoint()
 
 

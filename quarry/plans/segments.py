@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering
 from quarry.plans import listings as L
-from quarry.session import checkpoint_root, table_location
+from quarry.session import checkpoint_root, new_table_location
 from quarry.sources.tables import read_table, replace_table
 
 # Features of the stand-in segmentation, in vector order.
@@ -189,4 +189,4 @@ def run_listing_analysis(spark: SparkSession, raw: DataFrame, store: str,
 def run_listing_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
     """The listing run end to end under this application's store."""
     return run_listing_analysis(spark, read_table(spark, folder, "listings"),
-                                table_location(spark, "listing_analysis"))
+                                new_table_location(spark, "listing_analysis"))
