@@ -97,7 +97,8 @@ class MeanScoreTable:
         ledger = self._read("merged_ids") if use_ledger else None
         if ledger is not None:
             months = [r["month"] for r in usable.select("month").distinct().collect()]
-            seen = ledger.where(F.col("month").isin(months) & (F.col("v") <= current)).select("review_id")
+            touched_months = F.when(F.col("month").isNull(), None in months).otherwise(F.col("month").isin([m for m in months if m]))
+            seen = ledger.where(touched_months & (F.col("v") <= current)).select("review_id")
             usable = usable.join(seen, "review_id", "left_anti")
         fresh = usable.checkpoint()
         if fresh.limit(1).count() == 0 and batch_id is None:
@@ -128,8 +129,12 @@ class MeanScoreTable:
         return nxt
 
 
-def monthly_batches(reviews: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The reviews cut into batches by UTC calendar month of review_time (months collected)."""
-    month = utc_month(F.col("review_time"))
-    months = sorted(r[0] for r in reviews.select(month).distinct().collect() if r[0] is not None)
-    return [(m, reviews.where(month == m)) for m in months]
+def monthly_batches(reviews: DataFrame, store: str) -> list[DataFrame]:
+    """The reviews cut into batches by UTC calendar month of review_time, written to `store` once
+    so that each batch reads its own rows only. Reviews without a time are a batch too."""
+    columns = ["review_id", "user_id", "product_id", "score", "review_time"]
+    month = utc_month(F.col("review_time")).alias("month")
+    reviews.select(*columns, month).write.partitionBy("month").parquet(store)
+    staged = reviews.sparkSession.read.schema(reviews.select(*columns, month).schema).parquet(store)
+    months = sorted(staged.select("month").distinct().collect(), key=lambda r: r["month"] or "")
+    return [staged.where(F.col("month").eqNullSafe(r["month"])).select(*columns) for r in months]

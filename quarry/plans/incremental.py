@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators.incremental import MeanScoreTable, monthly_batches
@@ -11,8 +13,8 @@ from quarry.sources.tables import read_table
 
 def upsert_by_month(reviews: DataFrame, folder: str) -> DataFrame:
     """Merge the reviews month by month into the table at `folder` and return it."""
-    table = MeanScoreTable(reviews.sparkSession, folder)
-    for _, batch in monthly_batches(reviews):
+    table = MeanScoreTable(reviews.sparkSession, f"{folder}/table")
+    for batch in monthly_batches(reviews, f"{folder}/batches-{uuid.uuid4().hex}"):
         table.merge(batch)
     return table.table()
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from quarry.functions.parse import parse_double
-from quarry.plans import images, incremental, ratings
+from quarry.plans import images, incremental, ratings, recommend, segments
 from quarry.streaming import jobs
 
 
@@ -45,3 +45,21 @@ def test_box_labels_twice(spark, sf001):
     first = images.ingest_box_labels_job(spark, sf001)
     images.ingest_box_labels_job(spark, sf001)
     assert first.count() > 0
+
+
+def test_reviews_without_a_time_count_once(spark, scratch):
+    rows = [(1, "u", "p", 4.0, None), (2, "u", "p", 2.0, "2012-03-01"), (3, "v", "p", 5.0, None), (3, "v", "p", 5.0, None),
+            (4, "v", "q", 1.0, "2012-04-01"), (5, "v", "q", None, None)]
+    reviews = (spark.createDataFrame(rows, "review_id long, user_id string, product_id string, score double, review_time string")
+               .withColumn("review_time", F.col("review_time").cast("timestamp")))
+    for _ in range(2):  # merging everything again changes nothing
+        merged = incremental.upsert_by_month(reviews, scratch)
+        assert {tuple(r) for r in merged.collect()} == {("u", "p", 3.0, 2), ("v", "p", 5.0, 1), ("v", "q", 1.0, 1)}
+
+
+def test_results_of_earlier_runs_stay_readable(spark, sf001):
+    for job in (recommend.export_import_factors_job, segments.run_listing_analysis_job):
+        first = job(spark, sf001)
+        before = first.count()
+        job(spark, sf001)
+        assert first.count() == before > 0
