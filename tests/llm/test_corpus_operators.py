@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,17 +114,49 @@ def test_packed_pieces_hold_their_ids(docs):
     assert [i for p in pieces for i in p.ids] == [*ids, 0] and all(len(p.ids) == p.length for p in pieces)
 
 
-def test_mix_reaches_targets(spark, docs):
+def mixed_words(table, shards=8):
+    """Words, target and most repeats of each source, counted in the mix itself."""
+    mix = mixing.mix_documents(table, shards)
+    size = F.size(F.array_compact(F.split(F.coalesce("text", F.lit("")), " +"))) - F.coalesce("text", F.lit("")).endswith(" ").cast("int")
+    planned = mixing.plan_mix(table, ["source"], shards).select("document.source", "target").distinct()
+    words = mix.groupBy("source").agg(F.sum(size).alias("words"))
+    return {r.source: (r.words or 0, r.target) for r in planned.join(words.withColumnRenamed("source", "s"),
+                                                                  F.col("source").eqNullSafe(F.col("s")), "left").collect()}
+
+
+def test_mix_reaches_targets(spark, docs, scratch):
     rows = [(i, "w " * (1 + i % 7), "abc"[i % 3]) for i in range(3000)]
-    table = spark.createDataFrame(rows, SCHEMA)
-    found = mixing.plan_mix(table, ["doc_id"], shards=8)
-    for r in found.groupBy("target", "source_size").agg(F.sum("taken").alias("taken"), F.max(F.col("taken") / F.col("size")).alias("most")).collect():
-        assert abs(r.taken - r.target) <= 7 and r.most <= 3
-    again = mixing.plan_mix(table.repartition(3), ["doc_id"], shards=8)
-    assert found.exceptAll(again).isEmpty()
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/a")
+    table = spark.read.parquet(f"{scratch}/a")
+    assert all(abs(words - target) <= 1 for words, target in mixed_words(table).values())
+    again = mixing.mix_documents(table.repartition(3), 8)
+    assert mixing.mix_documents(table, 8).exceptAll(again).isEmpty() and again.count() > 3000
     assert mixing.mix_documents(docs, 4).columns == docs.columns
 
 
+def test_mix_of_repeated_rows_and_null_ids(spark):
+    rows = [(None, "w w w", "a")] * 3000 + [(1, "w w w", "b")] * 1000 + [(i, "w " * 5, "c") for i in range(1000)]
+    found = mixed_words(spark.createDataFrame(rows, SCHEMA))
+    assert all(abs(words - target) <= 3 for words, target in found.values())
+
+
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    rows = [(i, "w " * (3 if i < 40 else 900), "a") for i in range(400)] + [(1000 + i, "w " * 400, "b") for i in range(450)]
+    (a, target_a), (b, target_b) = (mixed_words(spark.createDataFrame(rows, SCHEMA))[s] for s in "ab")
+    assert abs(a - target_a) < 0.001 * target_a and abs(b - target_b) <= 200
+
+
+def test_exchange_finds_the_closest_sum():
+    rng = random.Random(4)
+    for _ in range(30):
+        sizes = np.array([rng.randint(50, 900) for _ in range(10)])
+        wanted = rng.uniform(0, sizes.sum())
+        cut, more, less, missing = mixing.fill(np.arange(10), sizes, np.zeros(10, bool), wanted)
+        chosen = (set(range(min(cut, 10))) | set(more)) - set(less)
+        sums = [sum(sizes[i] for i in range(10) if m >> i & 1) for m in range(1024)]
+        assert abs(wanted - sizes[list(chosen)].sum()) == pytest.approx(min(abs(wanted - s) for s in sums)) == pytest.approx(abs(missing))
+
+
 def test_shares_are_capped():
     assert mixing.share_targets([10, 10, 80], [5, 2, 1]) == [30, 30, 40]
     assert mixing.share_targets([0, 5], [1, 1]) == [0, 5]
