@@ -75,9 +75,12 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "largest") -> DataFrame:
     found = exact_duplicates(docs, keep=keep).filter("kept").select(
         F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_text"))
     digest = F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)
-    rows = docs.withColumn("_digest", digest)
-    same = (rows["_digest"] == found["_kept_text"]) & rows["doc_id"].eqNullSafe(found["_kept_id"])
-    return rows.join(found, same, "left_semi").dropDuplicates(["_digest"]).select(*[rows[c] for c in docs.columns])
+    name = "_digest"
+    while name in docs.columns:
+        name += "_"
+    rows = docs.withColumn(name, digest)
+    same = (rows[name] == found["_kept_text"]) & rows["doc_id"].eqNullSafe(found["_kept_id"])
+    return rows.join(found, same, "left_semi").dropDuplicates([name]).select(*[rows[c] for c in docs.columns])
 
 
 def deduplicate_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,18 +106,20 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 6000
     """Fit on at most `max_rows` labelled documents, half of them of each label where there are enough.
 
     `labels` holds doc_id and quality (0 or 1); null labels and labels of unknown documents are
-    passed over, and a doc_id labelled twice counts twice. The sample is the first rows in an order
+    passed over, and a doc_id with both labels counts twice. The sample is the first rows in an order
     given by a hash of doc_id, so it is the same on every run. Without any row the model gives 0.5.
     """
     ship_package(docs.sparkSession)
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        F.xxhash64(F.col("text").cast("string")).alias("print"))
+    usable = texts.select("doc_id", "print").join(known, "doc_id")  # labels of other documents must not fill the sample
     sample = None
     for label in (0, 1):
-        part = known.filter(F.col("quality") == label).orderBy(*order).limit(max_rows // 2)
+        part = (usable.filter(F.col("quality") == label).orderBy(F.xxhash64("doc_id"), "doc_id", "print").limit(max_rows // 2))
         sample = part if sample is None else sample.union(part)
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .join(F.broadcast(sample), "doc_id"))  # at most max_rows rows
+    rows = (texts.join(F.broadcast(sample.distinct()), ["doc_id", "print"])  # at most max_rows rows
+            .dropDuplicates(["doc_id", "print", "quality"]))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=1 << 20):

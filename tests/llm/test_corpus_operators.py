@@ -38,6 +38,19 @@ def test_exact_duplicates(docs):
     assert left.columns == docs.columns and left.count() == len({r[1] or "" for r in ROWS})
 
 
+def test_exact_duplicates_keep_a_column_of_any_name(spark):
+    rows = spark.createDataFrame([(1, "x", "mine"), (2, "y", "yours")], "doc_id long, text string, _digest string")
+    assert {tuple(r) for r in content_sort.drop_exact_duplicates(rows).collect()} == {(1, "x", "mine"), (2, "y", "yours")}
+
+
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark):
+    rows = spark.range(400).selectExpr("id * 1000 as doc_id", "if(id % 2 = 0, 'fine plain words', 'junk spam') as text")
+    labels = spark.range(400_000).selectExpr("id as doc_id", "int(id div 1000 % 2 = 0) as quality")
+    model = quality.train_quality_model(rows, labels, max_rows=100)
+    good, bad = model.score(["fine plain words", "junk spam"])
+    assert good > 0.8 and bad < 0.2
+
+
 def test_heavy_text_is_spread_and_merged(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(
         F.concat(F.lit("t"), F.col("id").cast("string"))).alias("text"))
