@@ -10,15 +10,17 @@ partitions. Dense ids and exact splits use the distributed numbering in
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash
 from quarry.operators.ranking import dense_index
-from quarry.session import ship_package
+from quarry.session import checkpoint_root, ship_package
 
 RATING_COLUMNS = ["review_id", "user_id", "product_id", "score", "review_time"]
 
@@ -161,69 +163,130 @@ def confusion(df: DataFrame, actual: str = "score", predicted: str = "prediction
 # ---------------------------------------------------------------------------------------
 # Top-N over all users and items
 
-def _block_top_n(n: int):
-    def run(key, users, items):
-        if users.empty or items.empty:
-            return pd.DataFrame({"user_index": pd.Series([], dtype="int32"),
-                                 "product_index": pd.Series([], dtype="int32"),
-                                 "prediction": pd.Series([], dtype="float64")})
-        items = items.sort_values("item", kind="stable")
-        u = np.vstack(users["user_features"].to_numpy())
-        p = np.vstack(items["item_features"].to_numpy())
-        # Sum the products term by term, left to right, as the SQL dot product does.
-        scores = np.zeros((u.shape[0], p.shape[0]))
-        for j in range(u.shape[1]):
-            scores = scores + u[:, j:j + 1] * p[:, j][None, :]
-        keep = min(n, p.shape[0])
-        if keep < p.shape[0]:
-            # Linear-time selection: every item scoring at least the n-th best score of its
-            # row is a candidate (ties at the boundary included), then only those are sorted.
-            kth = np.partition(scores, p.shape[0] - keep, axis=1)[:, p.shape[0] - keep]
-            order = np.empty((u.shape[0], keep), dtype=np.int64)
-            for r in range(u.shape[0]):
-                cand = np.flatnonzero(scores[r] >= kth[r])
-                # Items are in ascending index order, so ties break on the smaller index.
-                order[r] = cand[np.lexsort((cand, -scores[r, cand]))][:keep]
-        else:
-            order = np.argsort(-scores, axis=1, kind="stable")
-        rows = np.repeat(np.arange(u.shape[0]), keep)
-        cols = order.reshape(-1)
-        return pd.DataFrame({
-            "user_index": users["user"].to_numpy().astype("int32")[rows],
-            "product_index": items["item"].to_numpy().astype("int32")[cols],
-            "prediction": scores[rows, cols],
-        })
-    return run
+def _best(users: np.ndarray, names: np.ndarray, vectors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, items and scores of each user's n best of a block's items, whose names ascend.
+
+    Products are summed term by term, left to right, as the SQL dot product does. Every item that
+    scores at least the n-th best of its user is a candidate, so that ties go to the smaller name.
+    """
+    scores = np.zeros((len(users), len(vectors)))
+    for j in range(users.shape[1]):
+        scores += users[:, j:j + 1] * vectors[:, j]
+    keep = min(n, len(vectors))
+    least = np.partition(scores, len(vectors) - keep, axis=1)[:, len(vectors) - keep]
+    rows, items = np.nonzero(scores >= least[:, None])
+    values = scores[rows, items]
+    order = np.lexsort((items, -values, rows))
+    rows, items, values = rows[order], items[order], values[order]
+    first = np.searchsorted(rows, rows)
+    kept = np.arange(len(rows)) - first < keep
+    return rows[kept], names[items[kept]], values[kept]
+
+
+@dataclass
+class ItemIndex:
+    """Items in blocks of falling vector length, and what bounds the scores in each block.
+
+    No item of a block scores more for a user than the block's box (the least and the largest value
+    of each feature) or its longest vector allow. Blocks are numbered from 0; `names` and `vectors`
+    are the items of block 0, a fixed number.
+    """
+
+    items: DataFrame
+    low: np.ndarray
+    high: np.ndarray
+    longest: np.ndarray
+    first_name: np.ndarray
+    names: np.ndarray
+    vectors: np.ndarray
+
+    @classmethod
+    def of(cls, factors: DataFrame, block_rows: int) -> ItemIndex | None:
+        """None if there are no items."""
+        length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+        items = factors.where(F.col("kind") == "item").select(F.col("index").alias("item"), "features", length.alias("length"))
+        numbered = dense_index(items, [F.col("length").desc(), "item"], "_place", start=0, dtype="bigint")
+        items = numbered.select("item", "features", "length", F.floor(F.col("_place") / block_rows).cast("int").alias("block")).checkpoint()
+        first = items.where(F.col("block") == 0).orderBy("item").select("item", "features").collect()  # block_rows rows
+        if not first:
+            return None
+        features = [F.col("features")[j] for j in range(len(first[0]["features"]))]
+        bounds = (items.groupBy("block").agg(F.array(*[F.min(f) for f in features]).alias("low"), F.array(*[F.max(f) for f in features]).alias("high"),
+                                             F.max("length").alias("longest"), F.min("item").alias("first"))
+                  .orderBy("block").collect())  # one row for block_rows items
+        return cls(items, *(np.array([r[c] for r in bounds]) for c in ("low", "high", "longest", "first")),
+                   np.array([r["item"] for r in first]), np.array([r["features"] for r in first]))
+
+    def blocks_needed(self, users: np.ndarray, score: np.ndarray, name: np.ndarray) -> np.ndarray:
+        """Which blocks may hold an item that beats each user's n-th best so far, (score, name)."""
+        box = np.zeros((len(users), len(self.low)))
+        for j in range(users.shape[1]):
+            box += np.maximum(users[:, j:j + 1] * self.low[:, j], users[:, j:j + 1] * self.high[:, j])
+        reach = np.sqrt(np.square(users).sum(axis=1))[:, None] * self.longest * (1 + 1e-9)
+        ties = (box == score[:, None]) & (self.first_name < name[:, None])
+        needed = ((box > score[:, None]) | ties) & (reach >= score[:, None])
+        needed[:, 0] = False  # the block that gave the n best so far
+        return needed
+
+
+def first_candidates(users: DataFrame, index: ItemIndex, n: int) -> DataFrame:
+    """Each user (user, features) with the n best items of block 0, and the `blocks` that may have better ones."""
+    shared = users.sparkSession.sparkContext.broadcast((index.low, index.high, index.longest, index.first_name, index.names, index.vectors))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = ItemIndex(None, *shared.value)
+        for batch in batches:
+            for part in (batch.slice(at, 2048) for at in range(0, batch.num_rows, 2048)):
+                matrix = part.column("features").flatten().to_numpy().reshape(part.num_rows, -1)
+                _, items, scores = _best(matrix, own.names, own.vectors, n)
+                items, scores = items.reshape(len(matrix), -1), scores.reshape(len(matrix), -1)
+                full = scores.shape[1] == n
+                needed = own.blocks_needed(matrix, scores[:, -1] if full else np.full(len(matrix), -np.inf), items[:, -1])
+                yield pa.RecordBatch.from_pydict({
+                    "user": part.column("user"), "features": part.column("features"), "items": list(items.astype("int32")),
+                    "scores": list(scores), "blocks": pa.array([np.flatnonzero(b).astype("int32") for b in needed], pa.list_(pa.int32()))})
+
+    return users.mapInArrow(run, "user int, features array<double>, items array<int>, scores array<double>, blocks array<int>")
 
 
 def top_n_all_users(factors: DataFrame, n: int = 6, block_rows: int = 2048) -> DataFrame:
     """For every user, the n items with the highest dot-product score (ties by smaller
     item index), items already rated included.
 
-    Users and items are cut into blocks of about `block_rows`; each (user block, item
-    block) task scores its block with NumPy and keeps only n candidates per user, so no
-    pair table is ever materialised. Rows shipped grow as users x item-blocks plus items x
-    user-blocks; the candidates are then reduced to n per user with a window whose
-    per-user limit Spark applies before the shuffle.
+    Items are put in blocks by falling vector length. The first block gives every user n good
+    items; then a user only meets the blocks whose bounds allow a better one, so most pairs are
+    never scored. No pair table is materialised: a task scores up to `block_rows` users with one
+    block of items and keeps n candidates for each.
     """
-    ship_package(factors.sparkSession)
-    users = factors.where(F.col("kind") == "user").select(
-        F.col("index").alias("user"), F.col("features").alias("user_features"))
-    items = factors.where(F.col("kind") == "item").select(
-        F.col("index").alias("item"), F.col("features").alias("item_features"))
-    counts = factors.groupBy("kind").count().collect()
-    sizes = {r["kind"]: r["count"] for r in counts}
-    ub = max(1, math.ceil(sizes.get("user", 0) / block_rows))
-    ib = max(1, math.ceil(sizes.get("item", 0) / block_rows))
-    u_rep = users.select("*", F.pmod(F.col("user"), F.lit(ub)).alias("ub"),
-                         F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("ib"))
-    i_rep = items.select("*", F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ub"),
-                         F.pmod(F.col("item"), F.lit(ib)).alias("ib"))
-    schema = "user_index int, product_index int, prediction double"
-    candidates = (u_rep.groupBy("ub", "ib").cogroup(i_rep.groupBy("ub", "ib"))
-                  .applyInPandas(_block_top_n(n), schema))
+    spark = factors.sparkSession
+    ship_package(spark)
+    checkpoint_root(spark)
+    index = ItemIndex.of(factors, block_rows)
+    if index is None:
+        return spark.createDataFrame([], "user_index int, rank int, product_index int, prediction double")
+    users = factors.where(F.col("kind") == "user").select(F.col("index").alias("user"), "features")
+    begun = first_candidates(users, index, n).checkpoint()
+    candidates = begun.select(F.col("user").alias("user_index"), F.explode(F.arrays_zip("items", "scores")).alias("_pair")).select(
+        "user_index", F.col("_pair.items").alias("product_index"), F.col("_pair.scores").alias("prediction"))
+
+    waiting = begun.select("user", "features", F.explode("blocks").alias("block"))
+    crowds = waiting.groupBy("block").agg(F.count(F.lit(1)).alias("_users"))
+    share = F.pmod(F.xxhash64("user"), F.ceil(F.col("_users") / block_rows)).cast("int")
+    waiting = waiting.join(crowds, "block").select("block", share.alias("share"), "user", "features")
+    shares = waiting.select(F.col("block").alias("sent_block"), F.col("share").alias("sent_share")).distinct()
+    sent = shares.join(index.items, F.col("sent_block") == F.col("block")).select("sent_block", "sent_share", "item", F.col("features").alias("vector"))
+
+    def score(users: pa.Table, items: pa.Table) -> pa.Table:
+        items = items.sort_by("item")
+        matrix, vectors = (np.array(t.column(c).combine_chunks().flatten().to_numpy()).reshape(len(t), -1)
+                           for t, c in ((users, "features"), (items, "vector")))
+        rows, names, scores = _best(matrix, items.column("item").to_numpy(), vectors, n)
+        return pa.table({"user_index": users.column("user").to_numpy()[rows], "product_index": names, "prediction": scores})
+
+    more = (waiting.groupBy("block", "share").cogroup(sent.groupBy("sent_block", "sent_share"))
+            .applyInArrow(score, "user_index int, product_index int, prediction double"))
     order = Window.partitionBy("user_index").orderBy(F.col("prediction").desc(), F.col("product_index"))
-    ranked = candidates.withColumn("rank", F.row_number().over(order).cast("int"))
+    ranked = candidates.union(more).withColumn("rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rank") <= n).select("user_index", "rank", "product_index", "prediction")
 
 
