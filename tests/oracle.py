@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["listings", "reviews", "month_estimates", "box_labels", "image_files", "price_requests"]
+TABLES = ["listings", "reviews", "month_estimates", "box_labels", "image_files", "price_requests", "panel_reviews"]
 
 
 def data_root() -> str:
