@@ -3,8 +3,9 @@
 A dictionary numbers the values of each category column from 0 by descending row count
 (ties by value in binary order), the order a frequency-descending string indexer uses. A
 column with n values gets n - 1 one-hot slots; the last value is encoded as all zeros.
-Dictionaries are model-sized state: they are collected once and applied as literal
-expressions, so encoding needs no join and stays inside generated code.
+Small dictionaries are collected once and applied as literal expressions, so encoding needs
+no join and stays inside generated code. `sparse_features` is for columns with very many
+values: it joins the dictionary as a table and gives sparse vectors for MLlib.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ class CategoryDictionaries:
         rows = (index.select("column_name", "value", "category_index")
                 .limit(MAX_CATEGORY_VALUES + 1).collect())
         if len(rows) > MAX_CATEGORY_VALUES:
-            raise ValueError("category columns hold too many distinct values to one-hot encode")
+            raise ValueError("category columns hold too many values for dense vectors; use sparse_features")
         by_col: dict[str, list[tuple[int, str]]] = {c: [] for c in cols}
         for r in rows:
             by_col[r["column_name"]].append((r["category_index"], r["value"]))
@@ -72,3 +73,31 @@ def feature_vector(numeric_before: list[str], dictionaries: CategoryDictionaries
               for name in vocabulary.names]
     parts += [F.col(c).cast("double") for c in numeric_after]
     return F.array(*parts)
+
+
+def sparse_features(df: DataFrame, numeric_before: list[str], index: DataFrame, cols: list[str], vocabulary: Vocabulary,
+                    flags_col: str, numeric_after: list[str], output: str = "features") -> DataFrame:
+    """`df` with the features of `feature_vector` as one sparse MLlib vector.
+
+    `index` is the table of `category_index`. Each column's values are looked up by a join, so a
+    dictionary may have any size. Null and unknown values have all slots at zero. Of vocabulary
+    tokens with the same name only one has a slot that is ever set.
+    """
+    from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
+
+    last = {r["column_name"]: r["last"] for r in index.groupBy("column_name").agg(F.max("category_index").alias("last")).collect()}
+    columns, rows = df.columns, df
+    cols = [c for c in cols if last.get(c, 0) > 0]  # a single value needs no slot
+    numbers, slots = [f"_index_{c}" for c in cols], [f"_slots_{c}" for c in cols]
+    for col, number in zip(cols, numbers):
+        known = index.where(F.col("column_name") == col).select(F.col("value").alias(f"_value_{col}"), F.col("category_index").alias(number))
+        rows = (rows.join(known, F.col(col) == F.col(f"_value_{col}"), "left").drop(f"_value_{col}")
+                .withColumn(number, F.coalesce(number, F.lit(last[col])).cast("double")))
+    if cols:
+        widest = df.sparkSession.createDataFrame([tuple(float(last[c]) for c in cols)], numbers)
+        rows = OneHotEncoder(inputCols=numbers, outputCols=slots, dropLast=True).fit(widest).transform(rows)
+    parts = [*numeric_before, *slots]
+    if vocabulary.names:
+        flags = CountVectorizerModel.from_vocabulary(vocabulary.names, flags_col, "_flags")
+        rows, parts = flags.setBinary(True).transform(rows), [*parts, "_flags"]
+    return VectorAssembler(inputCols=[*parts, *numeric_after], outputCol=output).transform(rows).select(*columns, output)

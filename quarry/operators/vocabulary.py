@@ -4,19 +4,27 @@ Counting runs on the executors (distinct texts, explode, grouped count with map-
 combine). Only the frequent tokens, which define the width of the feature vector, come
 to the driver; `max_tokens` guards against a threshold so low that the vocabulary would
 no longer be model-sized.
+
+A small vocabulary is tested token by token in generated code. A large one is searched for
+with an automaton, which finds all its tokens in one pass over a text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.tokens import split_token_set, token_name
+from quarry.session import ship_package
 
-MAX_TOKENS = 10_000
+MAX_TOKENS = 1_000_000
+#: Larger vocabularies are searched for with an automaton.
+TESTED_TOKENS = 500
 
 VOCABULARY_SCHEMA = T.StructType([
     T.StructField("token", T.StringType(), False),
@@ -91,14 +99,49 @@ def token_flags(text: Column, vocabulary: Vocabulary, match: str = "substring")
     found in '"Cable TV"'); `match='exact'` requires the token as a whole set element.
     """
     by_name = sorted(vocabulary.tokens, key=lambda t: (_binary_key(t[1]), _binary_key(t[0])))
+    if match not in ("substring", "exact"):
+        raise ValueError("match must be 'substring' or 'exact'")
     if not by_name:
         return F.array().cast("array<string>")
+    if len(by_name) > TESTED_TOKENS:
+        return _found_tokens(text, [t for t, _, _ in by_name], [name for _, name, _ in by_name], match)
     if match == "substring":
         tests = [text.contains(F.lit(tok)) for tok, _, _ in by_name]
-    elif match == "exact":
+    else:
         elements = split_token_set(text)
         tests = [F.array_contains(elements, F.lit(tok)) for tok, _, _ in by_name]
-    else:
-        raise ValueError("match must be 'substring' or 'exact'")
     flags = [F.when(test, F.lit(name)) for test, (_, name, _) in zip(tests, by_name)]
     return F.array_compact(F.array(*flags))
+
+
+@lru_cache(maxsize=4)
+def _automaton(tokens: tuple[str, ...]):
+    """Finds every token in a text, overlapping ones too, and gives its place in `tokens`."""
+    import ahocorasick
+
+    automaton = ahocorasick.Automaton()
+    for place, token in enumerate(tokens):
+        automaton.add_word(token, place)
+    automaton.make_automaton()
+    return automaton
+
+
+def _found_tokens(text: Column, tokens: list[str], names: list[str], match: str) -> Column:
+    """Names of the tokens found in `text`, in the order given, by one pass over each text."""
+    ship_package(SparkSession.active())
+    shared = SparkSession.active().sparkContext.broadcast((tuple(tokens), names))
+
+    @F.pandas_udf("array<string>")
+    def within(texts: pd.Series) -> pd.Series:
+        own, named = shared.value
+        automaton = _automaton(own)
+        return pd.Series([[named[i] for i in sorted({i for _, i in automaton.iter(t)})] if t else [] for t in texts], dtype=object)
+
+    @F.pandas_udf("array<string>")
+    def elements(lists: pd.Series) -> pd.Series:
+        own, named = shared.value
+        automaton = _automaton(own)
+        return pd.Series([[named[i] for i in sorted({automaton.get(t, -1) for t in list_} - {-1})] if list_ is not None else []
+                          for list_ in lists], dtype=object)
+
+    return within(text) if match == "substring" else elements(split_token_set(text))
