@@ -28,14 +28,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def replace_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace a catalog table `name` stored at `path` and scan it back by name."""
-    spark = df.sparkSession
-    df.write.mode("overwrite").option("path", path).format("parquet").saveAsTable(name)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
-
-
 def read_ratings(spark: SparkSession, path: str, fmt: str = "parquet", user: str = "user_id",
                  item: str = "product_id", score: str = "score", **options) -> DataFrame:
     """(user_id, product_id, score) triples from any Spark table source.
