@@ -10,6 +10,8 @@ is bounded by the number of partitions, so broadcasting it is always safe.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,3 +41,36 @@ def dense_index(df: DataFrame, order_by: list[str | Column], index_col: str,
     index = (F.col("_offset") + local + F.lit(start)).cast(dtype)
     return (tagged.join(F.broadcast(offsets), "_part")
             .select(*[F.col(c) for c in columns], index.alias(index_col)))
+
+
+#: Rows that are ranked on the driver once counts have narrowed the search down to them.
+LAST_ROWS = 10_000
+
+
+def among_first(df: DataFrame, number: str, bits: int, ties: list[str], k: int) -> Column:
+    """Whether a row is among the first `k` by `number` (a whole number of `bits` bits), then `ties`.
+
+    The rows are not sorted. Counts over ever finer ranges of numbers find the range that holds the
+    k-th row, and only that range's few rows are ranked. `ties` must tell rows apart.
+    """
+    start, shift, left = 0, bits, k
+    inside = df.select(number, *ties)
+    while shift > 0:
+        step = min(12, shift)
+        shift -= step
+        bins = sorted(inside.groupBy(F.shiftright(number, shift).alias("bin")).count().collect())  # at most 4096 rows
+        upto = list(accumulate(b["count"] for b in bins))
+        at = next((i for i, total in enumerate(upto) if total > left), None)
+        if at is None:  # there are no more than k rows
+            return F.lit(True)
+        left -= upto[at - 1] if at else 0
+        start = bins[at]["bin"] << shift
+        inside = inside.where(F.shiftright(number, shift) == bins[at]["bin"])
+        if bins[at]["count"] <= LAST_ROWS:
+            break
+    if not left:
+        return F.col(number) < start
+    last = inside.orderBy(number, *ties).offset(left - 1).first()
+    types = dict(df.dtypes)
+    limit = F.struct(*[F.lit(last[c]).cast(types[c]).alias(c) for c in (number, *ties)])
+    return F.struct(number, *ties) <= limit

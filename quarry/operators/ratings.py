@@ -3,7 +3,7 @@
 Reviews are heavily skewed (one product can hold a tenth of all rows), so every per-key
 step is an aggregation with map-side partial aggregation rather than a collect, and the
 joins against per-product tables rely on adaptive execution to split oversized
-partitions. Dense ids and exact splits use the distributed numbering in
+partitions. Dense ids and exact splits use the distributed numbering and selection in
 `quarry.operators.ranking`, never a single-partition window.
 """
 
@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import seeded_hash
-from quarry.operators.ranking import dense_index
+from quarry.functions.hashing import HASH_BITS, seeded_hash
+from quarry.operators.ranking import among_first, dense_index
 from quarry.session import checkpoint_root, ship_package
 
 RATING_COLUMNS = ["review_id", "user_id", "product_id", "score", "review_time"]
@@ -67,16 +67,14 @@ def encode_ratings(pairs: DataFrame, users: DataFrame, products: DataFrame) -> D
 def split_exact(df: DataFrame, keys: list[str], fraction: float = 0.9, seed: int = 0) -> DataFrame:
     """Exactly floor(fraction * n) rows become 'train', the rest 'test'.
 
-    Rows are ranked by a seeded hash of their keys (ties by the keys), so the draw is a
-    fixed function of the seed and the keys under any partitioning, and each row is
-    equally likely to train over seeds.
+    The rows with the smallest seeded hash of their keys train (ties by the keys), so the
+    draw is a fixed function of the seed and the keys under any partitioning, and each row
+    is equally likely to train over seeds. Counts find the limit; no row is moved.
     """
-    n = df.count()
-    k = math.floor(fraction * n)
-    ranked = dense_index(df.withColumn("_h", seeded_hash(seed, *[F.col(c) for c in keys])),
-                         ["_h", *keys], "_rank", dtype="bigint")
-    split = F.when(F.col("_rank") <= F.lit(k), F.lit("train")).otherwise(F.lit("test"))
-    return ranked.withColumn("split", split).drop("_h", "_rank")
+    k = math.floor(fraction * df.count())
+    drawn = df.withColumn("_h", seeded_hash(seed, *[F.col(c) for c in keys]))
+    first = among_first(drawn, "_h", HASH_BITS, keys, k)
+    return drawn.withColumn("split", F.when(first, F.lit("train")).otherwise(F.lit("test"))).drop("_h")
 
 
 # ---------------------------------------------------------------------------------------
