@@ -2,7 +2,8 @@
 
 A URL is taken apart into tokens: its top-level domain, domain, host, path segments, file ending
 and query keys. FP-growth finds the token combinations that are frequent among labelled URLs, and
-those that come with a 'block' label often enough become rules. To match a URL, its tokens look up
+those that come with a 'block' label often enough become rules. Tokens that never occur without each
+other count as one, or their combinations would double with every such token. To match a URL, its tokens look up
 an inverted index that holds every rule once, under its rarest token.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.ml.fpm import FPGrowth
@@ -68,8 +70,31 @@ def url_tokens(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(tokens)).otherwise(F.array().cast("array<string>"))
 
 
+@dataclass
+class BlockRules:
+    """Token combinations that block, with their confidence. `stands_for` has the token that stands in
+    the rules for each one that always came with it."""
+
+    rules: list[tuple[frozenset[str], float]]
+    stands_for: dict[str, str]
+
+
+def _merged_tokens(baskets: DataFrame, least: float) -> dict[str, str]:
+    """For every token of at least `least` URLs the first one that occurs in exactly the same URLs.
+
+    Two 64-bit sums over the URLs' numbers tell sets of URLs apart. A URL has few tokens, so their
+    number is bounded by `least`.
+    """
+    url = F.monotonically_increasing_id().alias("url")
+    found = (baskets.select("items", url).select(F.explode("items").alias("token"), "url").filter(F.col("token") != BLOCK)
+             .groupBy("token").agg(F.count(F.lit(1)).alias("urls"), F.bit_xor(F.xxhash64("url")).alias("one"),
+                                   F.bit_xor(F.xxhash64("url", F.lit(1))).alias("other"))
+             .filter(F.col("urls") >= least).groupBy("urls", "one", "other").agg(F.collect_list("token").alias("tokens")).collect())
+    return {token: min(row["tokens"]) for row in found for token in row["tokens"]}
+
+
 def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8,
-                     min_rows: int = 20) -> list[tuple[frozenset[str], float]]:
+                     min_rows: int = 20) -> BlockRules:
     """Token combinations whose URLs are blocked with at least `min_confidence`.
 
     A combination counts from a share of `min_support` and from `min_rows` URLs on.
@@ -82,8 +107,12 @@ def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confid
     baskets = labelled.filter("url is not null and blocked is not null").select(tokens.alias("items"))
     rows = baskets.count()
     if rows < min_rows:
-        return []
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, min_rows / rows), minConfidence=min_confidence).fit(baskets)
+        return BlockRules([], {})
+    support = max(min_support, min_rows / rows)
+    stands_for = _merged_tokens(baskets, support * rows * (1 - 1e-9))
+    counted = F.array(*[F.lit(t) for t in sorted({*stands_for.values(), BLOCK})])
+    model = (FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence)
+             .fit(baskets.select(F.array_intersect("items", counted).alias("items"))))
     found = written(model.associationRules.filter(F.col("consequent") == F.array(F.lit(BLOCK)))
                     .select(F.sort_array("antecedent").alias("items"), "confidence", "support"), "block-rules")
     # most redundant rules go here, by their subsets that lack one token; the rest go below
@@ -98,7 +127,7 @@ def mine_block_rules(labelled: DataFrame, min_support: float = 0.005, min_confid
         items = frozenset(row["items"])
         if not any(known <= items for known, _ in rules):
             rules.append((items, row["confidence"]))
-    return rules
+    return BlockRules(rules, stands_for)
 
 
 def inverted_index(rules: list[tuple[frozenset[str], float]]) -> dict[str, list[tuple[frozenset[str], float]]]:
@@ -114,7 +143,7 @@ def inverted_index(rules: list[tuple[frozenset[str], float]]) -> dict[str, list[
 
 
 def filter_urls(pages: DataFrame, site_rules: list[tuple[str, str]] = SITE_RULES,
-                learned: list[tuple[frozenset[str], float]] | None = None) -> DataFrame:
+                learned: BlockRules | None = None) -> DataFrame:
     """Judge every (page_id, url): page_id, host, path, rule, verdict and block_confidence.
 
     The site rules decide first. For the other URLs the learned rules do: 'block' if any matches,
@@ -130,14 +159,15 @@ def filter_urls(pages: DataFrame, site_rules: list[tuple[str, str]] = SITE_RULES
         "*", rule.alias("rule"), decided.alias("decided"))
     if learned is None:
         learned = mine_block_rules(rows.select("url", (F.col("decided") == "block").alias("blocked")))
-    index = spark.sparkContext.broadcast(inverted_index(learned))
+    shared = spark.sparkContext.broadcast((inverted_index(learned.rules), learned.stands_for))
 
     @F.pandas_udf("double")
     def block_confidence(tokens: pd.Series) -> pd.Series:
         found = []
+        index, stands_for = shared.value
         for row in tokens:
-            have = set(row)
-            found.append(max((c for t in have for items, c in index.value.get(t, ()) if items <= have), default=0.0))
+            have = {stands_for.get(t, t) for t in row}
+            found.append(max((c for t in have for items, c in index.get(t, ()) if items <= have), default=0.0))
         return pd.Series(found, dtype="float64")
 
     judged = rows.withColumn("block_confidence", block_confidence(url_tokens(F.col("url"))))

@@ -6,6 +6,7 @@ All texts are made up for the test.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -225,14 +226,42 @@ def test_url_rules(spark):
 
 def test_learned_url_rules(spark):
     rows = [(f"http://s{i % 9}.example.com/{'win' if i % 2 else 'news'}/{i}", bool(i % 2)) for i in range(200)]
-    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean")).rules
     assert [set(items) for items, _ in learned] == [{"path0:win"}]
 
 
+def test_many_tokens_that_come_together_are_mined_as_one(spark):
+    keys = "&".join(f"k{i}=1" for i in range(30))
+    rows = [(f"http://s{i}.org/a{i}?{keys}", True) for i in range(100)] + [(f"http://s{i}.org/b{i}", False) for i in range(100)]
+    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    assert learned.rules == [(frozenset({"key:k0"}), 1.0)]
+    pages = spark.createDataFrame([(1, "http://new.com/?k17=5"), (2, "http://new.com/?q=5")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in urls.filter_urls(pages, [], learned).collect()} == {1: "block", 2: "allow"}
+
+
+def test_rules_equal_a_plain_count(spark):
+    rng = random.Random(2)
+    rows = []
+    for _ in range(400):
+        parts = [f"{k}{rng.randint(0, 2)}" for k in "abc"]
+        rows.append(("http://x.org/?" + "&".join(parts), parts[:2] == ["a0", "b1"] or rng.random() < 0.1))
+    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    baskets = [({f"key:{k}" for k in url.split("?")[1].split("&")}, blocked) for url, blocked in rows]
+    expected = {}
+    names = sorted(set().union(*(b for b, _ in baskets)))
+    for size in (1, 2, 3):
+        for items in map(frozenset, itertools.combinations(names, size)):
+            hits = [blocked for have, blocked in baskets if items <= have]
+            sure = sum(hits) / max(len(hits), 1)
+            if sum(hits) >= 20 and sure >= 0.8 and not any(part < items and c >= sure for part, c in expected.items()):
+                expected[items] = sure
+    assert expected and {i: pytest.approx(c) for i, c in learned.rules} == expected
+
+
 def test_long_variants_of_sure_rules_displace_no_others(spark):
     rows = [("http://a.b.c.bad.net/d/e/f/g.htm?h=1", True)] * 40  # 12 tokens, in thousands of combinations
     rows += [(f"http://s{i}.org/win/{i}", i % 10 > 0) for i in range(100)] + [(f"http://s{i}.org/{i}", False) for i in range(100)]
-    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean"))
+    learned = urls.mine_block_rules(spark.createDataFrame(rows, "url string, blocked boolean")).rules
     assert (frozenset({"path0:win"}), 0.9) in learned and len(learned) < 20
 
 
