@@ -3,10 +3,13 @@
 Every string of `length` bytes must be compared with all others of the corpus, but most occur only
 once. So each string is assigned to an anchor, the least hash of the short grams inside it: equal
 strings have equal anchors, wherever they stand, and neighbouring strings mostly share one. Anchors
-that only one document has are ruled out first. For the rest, the stretch of text that belongs to
-an anchor is sent to the anchor's group, whose suffix array puts equal strings side by side.
+that only one document has are ruled out first. An anchor that very many blocks have, such as a
+common phrase or the rim of a notice that stands in most documents, would bring all its surroundings
+into one group, so of its strings those that only one document has are ruled out as well. For the
+rest, the stretch of text that belongs to an anchor is sent to the anchor's group, whose suffix array
+puts equal strings side by side.
 
-Texts are laid out once in a table bucketed by block, and the steps exchange only anchors,
+Texts are laid out once in a table bucketed by block, and the steps exchange only hashes,
 stretches and answers with it. A block sends a stretch that many of its documents have only once.
 """
 
@@ -31,6 +34,12 @@ from quarry.sources.tables import read_table
 BLOCK_BYTES = 3 << 20
 #: Length of the grams whose hashes choose the anchors.
 GRAM = 16
+#: Blocks whose hashes one group compares: a hash takes four bytes, so a group has room for several blocks'.
+HASHED_BLOCKS = 8
+#: Anchors that at least this many blocks have are looked at string by string.
+FREQUENT_BLOCKS = 100
+#: Stretches that one group sorts on average.
+GROUP_STRETCHES = 50_000
 #: Stands for a null document id, which comes before all others.
 NO_ID = -(1 << 63)
 
@@ -46,6 +55,9 @@ class Stretches:
     anchors: np.ndarray
     owners: np.ndarray
 
+    def take(self, rows: np.ndarray) -> Stretches:
+        return Stretches(self.starts[rows], self.counts[rows], self.anchors[rows], self.owners[rows])
+
 
 def find_stretches(batch: TextBatch, length: int) -> Stretches:
     """All strings of `length` bytes inside one text each, as stretches."""
@@ -74,46 +86,101 @@ def find_stretches(batch: TextBatch, length: int) -> Stretches:
                      np.searchsorted(batch.bounds, starts, side="right") - 1)
 
 
+class Questions:
+    """Hashes of one block, each asked about once: do several documents have it, and do many blocks?"""
+
+    def __init__(self, hashes: np.ndarray, names: np.ndarray, groups: int):
+        self.values, self.place = np.unique(hashes, return_inverse=True)
+        self.names = names
+        self.groups = (self.values % np.uint64(groups)).astype(np.int64)
+        self.order = np.argsort(self.groups, kind="stable")  # hashes by group
+
+    def table(self, block: int) -> pa.Table:
+        """By group 31 bits of each hash, and in the lowest bit whether several documents here have it."""
+        low, high = np.full(len(self.values), np.iinfo(np.int64).max), np.full(len(self.values), NO_ID)
+        np.minimum.at(low, self.place, self.names)
+        np.maximum.at(high, self.place, self.names)
+        codes = ((self.values >> np.uint64(33) << np.uint64(1)) | (low != high)).astype("<u4")
+        asked = dict(_by_group(self.groups[self.order], codes[self.order]))
+        return pa.table({"block": pa.array([block] * len(asked), pa.int64()), "group": pa.array(list(asked), pa.int64()),
+                         "codes": pa.array([c.tobytes() for c in asked.values()], pa.binary())})
+
+    def answers(self, table: pa.Table, column: str) -> np.ndarray:
+        """The answer for every hash, in the order they were given."""
+        found, bits = np.zeros(len(self.values), dtype=bool), _answers(table, column)
+        for group, rows in _by_group(self.groups[self.order], self.order):
+            found[rows] = bits[group][:len(rows)]
+        return found[self.place]
+
+
+def compare_hashes(rows: pa.Table, frequent_blocks: int) -> pa.Table:
+    """Answer the questions of all blocks to one group."""
+    codes = [np.frombuffer(c, "<u4") for c in rows.column("codes").to_pylist()]
+    every = np.concatenate(codes)
+    _, places, times = np.unique(every >> 1, return_inverse=True, return_counts=True)
+    shared = times > 1
+    shared[places[(every & 1) == 1]] = True
+    cuts = np.cumsum([len(c) for c in codes])[:-1]
+    bits = np.split(shared[places], cuts)
+    frequent = np.split((times >= frequent_blocks)[places], cuts)
+    return pa.table({"block": rows.column("block"), "group": rows.column("group"),
+                     "bits": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary()),
+                     "frequent": pa.array([np.packbits(b).tobytes() for b in frequent], pa.binary()),
+                     "n_shared": pa.array([int(np.count_nonzero(b & ~f)) for b, f in zip(bits, frequent)], pa.int64()),
+                     "n_frequent": pa.array([int(np.count_nonzero(f)) for f in frequent], pa.int64())})
+
+
 class Block:
-    """The documents of one block and what it asks of the anchor groups, always in the same order."""
+    """The documents of one block and what it asks of the groups, always in the same order."""
 
-    def __init__(self, rows: pa.Table, groups: int, length: int):
+    def __init__(self, rows: pa.Table, length: int):
         order = np.lexsort((rows.column("print").to_numpy(), rows.column("doc_id").fill_null(NO_ID).to_numpy()))
         rows = rows.take(pa.array(order))
         self.names = rows.column("doc_id").fill_null(NO_ID).to_numpy()
         self.batch = TextBatch.of(rows.column("text").to_pylist())
         self.length = length
         self.parts = find_stretches(self.batch, length)
-        self.anchors, self.anchor_of = np.unique(self.parts.anchors, return_inverse=True)
-        self.groups = (self.anchors % np.uint64(groups)).astype(np.int64)
-        self.order = np.argsort(self.groups, kind="stable")  # anchors by group
-
-    def anchor_questions(self) -> dict[int, np.ndarray]:
-        """By group 31 bits of each anchor, and in the lowest bit whether several documents here have it."""
-        names = self.names[self.parts.owners]
-        low, high = np.full(len(self.anchors), np.iinfo(np.int64).max), np.full(len(self.anchors), NO_ID)
-        np.minimum.at(low, self.anchor_of, names)
-        np.maximum.at(high, self.anchor_of, names)
-        codes = ((self.anchors >> np.uint64(33) << np.uint64(1)) | (low != high)).astype("<u4")
-        return dict(_by_group(self.groups[self.order], codes[self.order]))
-
-    def keep_shared(self, answers: dict[int, np.ndarray]) -> None:
-        """Narrow the stretches to anchors that several documents have, and find equal stretches."""
-        shared = np.zeros(len(self.anchors), dtype=bool)
-        for group, rows in _by_group(self.groups[self.order], self.order):
-            shared[rows] = answers[group][:len(rows)]
-        keep = shared[self.anchor_of]
+
+    def anchor_questions(self, groups: int) -> Questions:
+        return Questions(self.parts.anchors, self.names[self.parts.owners], groups)
+
+    def keep_shared(self, answers: pa.Table, groups: int) -> None:
+        """Narrow the stretches to anchors that several documents have."""
+        asked = self.anchor_questions(groups)
+        keep = asked.answers(answers, "bits")
+        self.frequent = asked.answers(answers, "frequent")[keep]
+        self.parts = self.parts.take(keep)
+
+    def string_questions(self, groups: int) -> Questions:
+        """Asks about every string whose anchor is frequent."""
+        p = self.parts.take(self.frequent)
+        at = _ranges(p.starts, p.counts)
+        prints = fingerprints(self.batch.data, at, np.full(len(at), self.length))
+        return Questions(mix(prints), np.repeat(self.names[p.owners], p.counts), groups)
+
+    def keep_shared_strings(self, answers: pa.Table, groups: int) -> None:
+        """Cut the stretches of frequent anchors down to runs of strings that several documents have."""
+        shared = self.string_questions(groups).answers(answers, "bits")
+        rest, p = self.parts.take(~self.frequent), self.parts.take(self.frequent)
+        at, of = _ranges(p.starts, p.counts)[shared], np.repeat(np.arange(len(p.starts)), p.counts)[shared]
+        new = np.concatenate([[True], (at[1:] != at[:-1] + 1) | (of[1:] != of[:-1])])[:len(at)]
+        heads = np.flatnonzero(new)
+        self.parts = Stretches(np.concatenate([rest.starts, at[heads]]),
+                               np.concatenate([rest.counts, np.diff(heads, append=len(at))]),
+                               np.concatenate([rest.anchors, p.anchors[of[heads]]]),
+                               np.concatenate([rest.owners, p.owners[of[heads]]]))
+
+    def find_distinct(self, groups: int) -> None:
+        """Find equal stretches, and the group of each."""
         p = self.parts
-        self.parts = p = Stretches(p.starts[keep], p.counts[keep], p.anchors[keep], p.owners[keep])
-        groups = self.groups[self.anchor_of[keep]]
-        sizes = p.counts + self.length - 1
-        prints = fingerprints(self.batch.data, p.starts, sizes) ^ p.anchors
-        order = np.lexsort((self.names[p.owners], prints, groups))
+        to = (p.anchors % np.uint64(groups)).astype(np.int64)
+        prints = fingerprints(self.batch.data, p.starts, p.counts + self.length - 1) ^ p.anchors
+        order = np.lexsort((self.names[p.owners], prints, to))
         new = np.concatenate([[True], prints[order][1:] != prints[order][:-1]])[:len(order)]
         self.distinct = order[new]  # of equal stretches that of the smallest document
         self.distinct_of = np.empty(len(order), dtype=np.int64)
         self.distinct_of[order] = np.cumsum(new) - 1
-        self.distinct_groups = groups[self.distinct]
+        self.distinct_groups = to[self.distinct]
 
     def stretch_questions(self):
         """By group the distinct stretches: their bytes, numbers of strings, and smallest documents."""
@@ -152,9 +219,9 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _answers(table: pa.Table) -> dict[int, np.ndarray]:
+def _answers(table: pa.Table, column: str = "bits") -> dict[int, np.ndarray]:
     return {g: np.unpackbits(np.frombuffer(b, np.uint8)).view(bool)
-            for g, b in zip(table.column("group").to_pylist(), table.column("bits").to_pylist())}
+            for g, b in zip(table.column("group").to_pylist(), table.column(column).to_pylist())}
 
 
 def earlier_strings(data: np.ndarray, counts: np.ndarray, names: np.ndarray, length: int) -> np.ndarray:
@@ -185,7 +252,8 @@ def earlier_strings(data: np.ndarray, counts: np.ndarray, names: np.ndarray, len
     return earlier
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_BYTES,
+                   frequent_blocks: int = FREQUENT_BLOCKS) -> DataFrame:
     """Remove from every (doc_id, text) the bytes that strings of an earlier document cover.
 
     A byte goes if it lies in a string of `length` bytes that also starts in a document with a
@@ -200,7 +268,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
-    groups = blocks
+    hash_groups = blocks // HASHED_BLOCKS + 1
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"quarry_texts_{uuid.uuid4().hex}"
     placed = rows.withColumn("print", F.xxhash64("text")).withColumn(
@@ -209,27 +277,28 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
      .option("path", new_folder(spark, "texts-by-block")).option("compression", "zstd").saveAsTable(name))
     texts = spark.table(name)
 
+    def step(answers, number):
+        return answers.filter(pa.array(answers.column("step").to_numpy() == number))
+
+    def narrowed(rows, answers):
+        block = Block(rows, length)
+        block.keep_shared(step(answers, 1), hash_groups)
+        if any_frequent:
+            block.keep_shared_strings(step(answers, 2), hash_groups)
+        block.find_distinct(groups)
+        return block
+
     def ask_anchors(key, rows):
-        asked = Block(rows, groups, length).anchor_questions()
-        return pa.table({"block": pa.array([key[0].as_py()] * len(asked), pa.int64()),
-                         "group": pa.array(list(asked), pa.int64()),
-                         "codes": pa.array([c.tobytes() for c in asked.values()], pa.binary())})
+        return Block(rows, length).anchor_questions(hash_groups).table(key[0].as_py())
 
-    def answer_anchors(key, rows):
-        codes = [np.frombuffer(c, "<u4") for c in rows.column("codes").to_pylist()]
-        every = np.concatenate(codes)
-        values, places, times = np.unique(every >> 1, return_inverse=True, return_counts=True)
-        shared = times > 1
-        shared[places[(every & 1) == 1]] = True
-        bits = np.split(shared[places], np.cumsum([len(c) for c in codes])[:-1])
-        return pa.table({"block": rows.column("block"), "group": rows.column("group"),
-                         "bits": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
+    def ask_strings(key, rows, answers):
+        block = Block(rows, length)
+        block.keep_shared(answers, hash_groups)
+        return block.string_questions(hash_groups).table(key[0].as_py())
 
-    def ask_stretches(key, rows, shared):
-        block = Block(rows, groups, length)
-        block.keep_shared(_answers(shared))
+    def ask_stretches(key, rows, answers):
         found = [(key[0].as_py(), g, data.tobytes(), counts.astype("<u4").tobytes(), names.astype("<i8").tobytes())
-                 for g, data, counts, names in block.stretch_questions()]
+                 for g, data, counts, names in narrowed(rows, answers).stretch_questions()]
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 5, _STRETCH_TYPES)],
                                     ["block", "group", "data", "counts", "names"])
 
@@ -244,10 +313,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
                          "bits": pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())})
 
     def cut(key, rows, answers):
-        block = Block(rows, groups, length)
-        last = answers.column("step").to_numpy() == 2
-        block.keep_shared(_answers(answers.filter(pa.array(~last))))
-        gone = block.removed(_answers(answers.filter(pa.array(last))))
+        block = narrowed(rows, answers)
+        gone = block.removed(_answers(step(answers, 3)))
         out = []
         for doc, a, b in zip(block.names.tolist(), block.batch.bounds.tolist(), (block.batch.bounds[1:] - 1).tolist()):
             mask = gone[a:b]
@@ -257,14 +324,25 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), _RESULT_TYPES)],
                                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    answer = "block long, group long, bits binary"
+    def compared(questions, name, number):
+        answers = questions.groupBy("group").applyInArrow(
+            lambda rows: compare_hashes(rows, frequent_blocks), f"{answer}, frequent binary, n_shared long, n_frequent long")
+        return written(answers, name).withColumn("step", F.lit(number))
+
+    answer, question = "block long, group long, bits binary", "block long, group long, codes binary"
     by_block = texts.groupBy("block")
-    shared = written(by_block.applyInArrow(ask_anchors, "block long, group long, codes binary")
-                     .groupBy("group").applyInArrow(answer_anchors, answer), "shared-anchors")
-    found = written(by_block.cogroup(shared.groupBy("block")).applyInArrow(
+    hashes = compared(by_block.applyInArrow(ask_anchors, question), "shared-anchors", 1)
+    stretches, any_frequent = hashes.agg(F.sum("n_shared"), F.sum("n_frequent")).first()
+    if any_frequent:
+        strings = compared(by_block.cogroup(hashes.groupBy("block")).applyInArrow(ask_strings, question), "shared-strings", 2)
+        found = strings.agg(F.sum(F.col("n_shared") + F.col("n_frequent"))).first()[0] or 0
+        stretches += found // 16  # neighbouring strings travel as one stretch
+        hashes = hashes.union(strings)
+    groups = (stretches or 0) // GROUP_STRETCHES + 1
+    found = written(by_block.cogroup(hashes.groupBy("block")).applyInArrow(
         ask_stretches, "block long, group long, data binary, counts binary, names binary")
-        .groupBy("group").applyInArrow(answer_stretches, answer), "earlier-strings")
-    both = shared.withColumn("step", F.lit(1)).union(found.withColumn("step", F.lit(2)))
+        .groupBy("group").applyInArrow(answer_stretches, answer), "earlier-strings").withColumn("step", F.lit(3))
+    both = hashes.select(*found.columns, "frequent").unionByName(found.withColumn("frequent", F.lit(None).cast("binary")))
     return by_block.cogroup(both.groupBy("block")).applyInArrow(cut, RESULT + ", kept binary")
 
 
