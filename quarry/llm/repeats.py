@@ -32,6 +32,8 @@ from quarry.sources.tables import read_table
 
 #: Bytes of text that one block holds on average; its arrays take about fifty times that.
 BLOCK_BYTES = 3 << 20
+#: Text of one bucket of the table of texts, which one task reads, where the session's partitions would hold more.
+BUCKET_BYTES = 256 << 20
 #: Length of the grams whose hashes choose the anchors.
 GRAM = 16
 #: Blocks whose hashes one group compares: a hash takes four bytes, so a group has room for several blocks'.
@@ -269,7 +271,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, block_bytes: int = BLOCK_B
     total = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = int(total // block_bytes) + 1
     hash_groups = blocks // HASHED_BLOCKS + 1
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(total // BUCKET_BYTES) + 1), most)
     name = f"quarry_texts_{uuid.uuid4().hex}"
     placed = rows.withColumn("print", F.xxhash64("text")).withColumn(
         "block", F.pmod(F.xxhash64("doc_id", "print"), F.lit(blocks)))
