@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import profiling
 from quarry.operators import ratings as R
+from quarry.operators.keywords import keywords
 from quarry.plans import sqltext
 from quarry.session import checkpoint_root, new_table_location
 from quarry.sources.tables import read_table
@@ -379,3 +380,28 @@ SELECT product_id, count(*) AS reviews, count(DISTINCT user_id) AS raters, avg(s
        count(*) FILTER (WHERE score = 5) / count(*) AS five_star_share,
        CAST(sum(helpfulness_numerator) AS DOUBLE) / NULLIF(sum(helpfulness_denominator), 0) AS helpful_share
 FROM r GROUP BY product_id"""
+
+
+# ---------------------------------------------------------------------------------------
+# Review texts
+
+def product_keywords_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each product's reviews apart from those of other products."""
+    reviews = read_table(spark, folder, "reviews").select("review_id", "product_id", "review_text")
+    return keywords(reviews.dropDuplicates(["review_id"]), "product_id", "review_text").withColumnRenamed("groups", "products")
+
+
+PRODUCT_KEYWORDS_SQL = r"""
+WITH unique_reviews AS (SELECT DISTINCT ON (review_id) product_id, review_text FROM reviews),
+words AS (
+  SELECT product_id, unnest(string_split_regex(
+    translate(review_text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+  FROM unique_reviews),
+counts AS (SELECT product_id, word, count(*) AS occurrences FROM words WHERE word <> '' GROUP BY ALL),
+weights AS (
+  SELECT *, occurrences * ln((SELECT count(DISTINCT product_id) FROM counts) / products) AS weight
+  FROM (SELECT *, count(*) OVER (PARTITION BY word) AS products FROM counts)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY round(weight, 6) DESC, word) AS rank
+  FROM weights WHERE weight > 0)
+SELECT product_id, rank, word, occurrences, products, weight FROM ranked WHERE rank <= 10"""
