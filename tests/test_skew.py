@@ -89,3 +89,11 @@ def test_hot_host_requests_answer_every_matching_listing(spark):
             want += [(rid, lid) for lid, h in host_of.items() if h == int(host)]
     assert got == sorted(want)
     assert len(got) >= 500 * 60
+
+
+def test_rater_sketches_grow_with_the_raters(spark):
+    rows = spark.range(3000).selectExpr("concat('P', id % 1000) product_id", "if(id < 1000, '', concat('U', id)) user_id")
+    raters = approx_distinct_raters(rows)
+    assert {r["raters"] for r in raters.collect()} == {3}
+    # Aggregates with buffers of a fixed size would hold a full sketch for every product.
+    assert "ObjectHashAggregate" in raters._jdf.queryExecution().executedPlan().toString()
