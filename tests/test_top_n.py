@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,13 @@ def test_most_pairs_are_never_scored(spark, sf001):
     assert len(index.low) > 20
     needed = R.first_candidates(users, index, 6).agg(F.avg(F.size("blocks"))).first()[0]
     assert needed < 0.1 * len(index.low)
+
+
+def test_equal_scores_take_little_memory():
+    users, items = np.ones((2048, 3)), np.ones((2048, 3))
+    tracemalloc.start()
+    rows, names, scores = R._best(users, np.arange(2048), items, 6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
+    assert rows.tolist() == np.repeat(np.arange(2048), 6).tolist() and names.tolist() == list(range(6)) * 2048 and set(scores) == {3.0}
