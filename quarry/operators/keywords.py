@@ -7,7 +7,10 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import checkpoint_root, least_partitions
+
+#: Texts whose words a task counts together.
+TASK_TEXTS = 50_000
 
 #: ASCII characters other than a-z and 0-9 separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -19,6 +22,11 @@ def lower_words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
+def text_tasks(texts: DataFrame) -> int:
+    """Tasks that `texts` are dealt out to, so that each holds the words of about TASK_TEXTS."""
+    return max(-(-texts.count() // TASK_TEXTS), texts.sparkSession.sparkContext.defaultParallelism)
+
+
 def keywords(texts: DataFrame, group: str, text: str, n: int = 10) -> DataFrame:
     """The `n` words of highest weight for every value of `group`.
 
@@ -26,13 +34,15 @@ def keywords(texts: DataFrame, group: str, text: str, n: int = 10) -> DataFrame:
     word of all groups has none. Words are counted where they are read, and everything after works
     on one row for each group and word: a group with many texts makes no task large.
     """
-    checkpoint_root(texts.sparkSession)
-    counts = (texts.select(group, F.explode(lower_words(F.col(text))).alias("word"))
-              .groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint())
-    groups = counts.select(group).distinct().count()
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") < groups)
-    weight = F.col("occurrences") * F.log(F.lit(float(groups)) / F.col("groups"))
-    best = Window.partitionBy(group).orderBy(F.round("weight", 6).desc(), "word")
-    return (counts.join(spread, "word").withColumn("weight", weight)
-            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-            .select(group, "rank", "word", "occurrences", "groups", "weight"))
+    spark = texts.sparkSession
+    checkpoint_root(spark)
+    with least_partitions(spark, text_tasks(texts)):
+        counts = (texts.select(group, F.explode(lower_words(F.col(text))).alias("word"))
+                  .groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint())
+        groups = counts.select(group).distinct().count()
+        spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") < groups)
+        weight = F.col("occurrences") * F.log(F.lit(float(groups)) / F.col("groups"))
+        best = Window.partitionBy(group).orderBy(F.round("weight", 6).desc(), "word")
+        return (counts.join(spread, "word").withColumn("weight", weight)
+                .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+                .select(group, "rank", "word", "occurrences", "groups", "weight").checkpoint())
