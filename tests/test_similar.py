@@ -37,5 +37,11 @@ def test_equal_to_plain_pairs(spark, monkeypatch):
     assert all(rows[k][0] == e[0] and rows[k][2] == e[2] and abs(rows[k][1] - e[1]) < 1e-8 for k, e in expected.items())
 
 
+def test_only_products_with_common_reviewers_meet(spark):
+    lists = spark.range(300).selectExpr("array(int(3 * id), int(3 * id + 1), int(3 * id + 2)) items", "array(1D, 0D, -1D) scores")
+    sent = similar.lists_by_block(lists, 90).selectExpr("size(items) size").collect()
+    assert len(sent) == 600 and sum(r["size"] for r in sent) == 1500  # three and two of each list, whatever the number of blocks
+
+
 def test_no_ratings(spark):
     assert similar.similar_items(spark.createDataFrame([], "user_id string, product_id string, score double")).isEmpty()
