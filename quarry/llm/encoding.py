@@ -66,24 +66,24 @@ class WordCachedEncoder:
         """The vocabulary's token strings by id."""
         return [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
 
-    def _learn(self, keys: np.ndarray, pieces: list[bytes]) -> None:
-        """Encode new pieces, joined where one surely ends before the next one's space.
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Encode new pieces of `data`, joined where one surely ends before the next one's space.
 
         Every id stands for a known number of bytes, which tells the pieces' ids apart again.
         """
-        joined: list[list[bytes]] = []
-        open_end = False
-        for piece in pieces:
-            if open_end and piece[:1] == b" " and len(joined[-1]) < 256:
-                joined[-1].append(piece)
-            else:
-                joined.append([piece])
-            open_end = 0x20 < piece[-1] < 0x7F if piece else False
-        texts = [b"".join(group).decode("utf-8", "replace") for group in joined]
+        ends = np.cumsum(sizes)
+        begins = ends - sizes
+        pieces = data[np.arange(ends[-1]) + np.repeat(starts - begins, sizes)]
+        last = pieces[ends[:-1] - 1]
+        alone = np.concatenate([[True], (pieces[begins[1:]] != 0x20) | (last <= 0x20) | (last >= 0x7F)])
+        place = np.arange(len(keys))
+        alone |= (place - np.maximum.accumulate(np.where(alone, place, 0))) % 256 == 0
+        edges, raw = [*begins[alone].tolist(), len(pieces)], pieces.tobytes()
+        texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(edges, edges[1:])]
         ids = np.concatenate([np.array(e.ids, dtype=self._ids.dtype) for e in
                               self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         covered = np.concatenate([[0], np.cumsum(self._bytes[ids])])
-        bounds = np.searchsorted(covered, np.concatenate([[0], np.cumsum([len(p) for p in pieces])]))
+        bounds = np.searchsorted(covered, np.concatenate([[0], ends]))
         starts, at = len(self._ids) + bounds[:-1], np.searchsorted(self._keys, keys)
         self._ids = np.concatenate([self._ids, ids])
         self._keys = np.insert(self._keys, at, keys)
@@ -108,9 +108,8 @@ class WordCachedEncoder:
         at = np.minimum(np.searchsorted(self._keys, keys), max(len(self._keys) - 1, 0))
         unseen = np.flatnonzero(self._keys[at] != keys) if len(self._keys) else np.arange(len(keys))
         if len(unseen):
-            raw = batch.data.tobytes()
-            ranges = zip(starts[sample[unseen]].tolist(), stops[sample[unseen]].tolist())
-            self._learn(keys[unseen], [raw[a:b] for a, b in ranges])
+            new = sample[unseen]
+            self._learn(keys[unseen], batch.data, starts[new], (stops - starts)[new])
         known = np.searchsorted(self._keys, keys)[rows]
         sizes = self._sizes[known].astype(np.int64)
         after = np.concatenate([[0], np.cumsum(sizes)])

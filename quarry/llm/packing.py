@@ -48,31 +48,29 @@ def choose_cuts(points: np.ndarray, penalties: np.ndarray, length: int) -> list[
     `points` are the allowed cut positions in ascending order, from 0 to the end of the stream,
     at most `length` apart; `penalties` holds the price of each. Both ends are always cuts.
     """
-    at = points.tolist()
-    price = penalties.tolist()
-    exact: dict[int, list[int]] = {}
-    size = 1
-    while size < length:  # sequences of a power of two need no padding
-        found = np.searchsorted(points, points - size)
-        for j in np.flatnonzero(points[found] == points - size).tolist():
-            exact.setdefault(j, []).append(int(found[j]))
-        size *= 2
-    cost, back = [0.0] * len(at), [0] * len(at)
-    queue: deque[tuple[float, int]] = deque([(0.0, 0)])  # cost + position, ascending
+    at, price = points.tolist(), penalties.tolist()
+    sizes = 1 << np.arange((length - 1).bit_length())  # sequences of a power of two need no padding
+    index = np.full(at[-1] + length, -1)  # of each position's cut; positions before the stream count from the end
+    index[points] = np.arange(len(at))
+    begins = index[points[:, None] - sizes]
+    exact, stops = begins[begins >= 0].tolist(), np.cumsum((begins >= 0).sum(axis=1)).tolist()
+    cost, levels, back = [0.0] * len(at), [0.0] * len(at), [0] * len(at)
+    queue = deque([0])  # by level, which is cost + position, ascending
     for j in range(1, len(at)):
         here = at[j]
-        while at[queue[0][1]] < here - length:
+        i = queue[0]
+        while at[i] < here - length:
             queue.popleft()
-        level, i = queue[0]
-        best = level + length - here
-        for k in exact.get(j, ()):
+            i = queue[0]
+        best = levels[i] + length - here
+        for k in exact[stops[j - 1]:stops[j]]:
             if cost[k] < best:
                 best, i = cost[k], k
         cost[j], back[j] = best + price[j], i
-        level = cost[j] + here
-        while queue and queue[-1][0] >= level:
+        levels[j] = level = cost[j] + here
+        while queue and levels[queue[-1]] >= level:
             queue.pop()
-        queue.append((level, j))
+        queue.append(j)
     cuts = [len(at) - 1]
     while cuts[-1]:
         cuts.append(back[cuts[-1]])
