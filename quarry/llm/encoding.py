@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 
@@ -115,3 +116,12 @@ class WordCachedEncoder:
         after = np.concatenate([[0], np.cumsum(sizes)])
         ids = self._ids[np.arange(after[-1]) + np.repeat(self._starts[known] - after[:-1], sizes)]
         return ids.astype(np.uint32), np.diff(after[np.searchsorted(starts, batch.bounds)])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str, run: str) -> WordCachedEncoder:
+    """The encoder that all tasks of a run share in this process, so that each knows the words of those before it.
+
+    Another run starts afresh, which frees the memory and keeps its cost independent of earlier ones.
+    """
+    return WordCachedEncoder(vocabulary)

@@ -8,6 +8,7 @@ is the minimum of a sliding window, which a monotone queue yields in constant ti
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.encoding import WordCachedEncoder, default_vocabulary
+from quarry.llm.encoding import default_vocabulary, shared_encoder
 from quarry.llm.tables import text_slices
 from quarry.session import ship_package
 from quarry.sources.tables import read_table
@@ -105,7 +106,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
     sequence over, so its memory doesn't grow with the table.
     """
     ship_package(docs.sparkSession)
-    vocabulary = vocabulary or default_vocabulary()
+    vocabulary, run = vocabulary or default_vocabulary(), uuid.uuid4().hex
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ends = None
@@ -143,7 +144,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, length: int =
 
         for batch in text_slices(batches):
             if encoder is None:
-                encoder = WordCachedEncoder(vocabulary)
+                encoder = shared_encoder(vocabulary, run)
                 ends = sentence_ends(encoder.token_strings())
             ids, counts = encoder.encode(batch.column("text").to_pylist())
             ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1

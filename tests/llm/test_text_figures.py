@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quarry.llm import idplanes, neardup, packing, rules, suffixes, warc
+from quarry.llm import encoding, idplanes, neardup, packing, rules, suffixes, warc
 from quarry.llm.encoding import WordCachedEncoder, default_vocabulary
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -26,6 +26,13 @@ def test_encoding_equals_the_library(texts):
     assert ids.tolist() == [i for e in expected for i in e]
 
 
+def test_tasks_of_a_run_share_known_words():
+    encoder = encoding.shared_encoder(default_vocabulary(), "a")
+    encoder.encode(["some words"])
+    assert encoding.shared_encoder(default_vocabulary(), "a") is encoder
+    assert encoding.shared_encoder(default_vocabulary(), "b") is not encoder
+
+
 @settings(max_examples=150, deadline=None)
 @given(TEXTS)
 def test_rule_counts(texts):
