@@ -19,18 +19,20 @@ from quarry.operators.ranking import dense_index
 from quarry.session import checkpoint_root, ship_package
 
 #: Items in a block, and ratings of second items that are added up at once.
-BLOCK_ITEMS, SLICE_RATINGS = 512, 2_000_000
+BLOCK_ITEMS, SLICE_RATINGS = 1024, 1_000_000
 
 SUMS = ["users", "product", "left", "right"]
 
 
 def lists_by_block(lists: DataFrame, blocks: int) -> DataFrame:
-    """Each user's list (items, scores) for every block that has one of its items, from the first such item on."""
+    """Each user's list (items, scores) for every block that has one of its items, from the first such item on.
+
+    Block b is partition b: dealt by hash, some tasks would hold several blocks and others none."""
     places = lists.withColumn("places", F.transform("items", lambda i: i % blocks))
     sent = places.select("*", F.explode(F.array_distinct("places")).alias("block"))
     first = F.array_position("places", F.col("block")).cast("int")
     return (sent.select("block", *[F.slice(c, first, F.size(c)).alias(c) for c in ("items", "scores")])
-            .where(F.size("items") > 1))
+            .where(F.size("items") > 1).repartitionById(blocks, "block"))
 
 
 def _pairs(batch: pa.RecordBatch, blocks: int, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -64,15 +66,16 @@ def similar_items(pairs: DataFrame, n: int = 6, least_users: int = 5) -> DataFra
     spark = pairs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
-    means = pairs.groupBy("user_id").agg(F.avg("score").alias("_mean"))
     raters = pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("raters"))
     names = dense_index(pairs.select("product_id").distinct(), ["product_id"], "item", start=0).checkpoint()
     count = names.count()
     blocks = max(-(-count // BLOCK_ITEMS), 1)
-    rated = F.struct("raters", F.col("item").cast("int").alias("item"), (F.col("score") - F.col("_mean")).alias("score"))
-    lists = (pairs.join(means, "user_id").join(names.join(raters, "product_id"), "product_id")
-             .groupBy("user_id").agg(F.sort_array(F.collect_list(rated)).alias("r"))
-             .select(F.col("r.item").alias("items"), F.col("r.score").alias("scores")))
+    rated = F.struct("raters", F.col("item").cast("int").alias("item"), "score")
+    # other ratings (no product, or one with too few raters for any pair) count for their user's mean alone
+    listed = F.when(F.col("raters") >= least_users, rated)
+    lists = (pairs.where(F.col("user_id").isNotNull()).join(names.join(raters, "product_id"), "product_id", "left")
+             .groupBy("user_id").agg(F.sort_array(F.collect_list(listed)).alias("r"), F.avg("score").alias("mean"))
+             .select(F.col("r.item").alias("items"), F.transform("r.score", lambda score: score - F.col("mean")).alias("scores")))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, waiting, most = [], 0, SLICE_RATINGS
@@ -90,7 +93,7 @@ def similar_items(pairs: DataFrame, n: int = 6, least_users: int = 5) -> DataFra
             a, b = np.divmod(found[enough], count)
             yield pa.RecordBatch.from_pydict({"a": a.astype(np.int32), "b": b.astype(np.int32)} | dict(zip(SUMS, sums[:, enough])))
 
-    sums = lists_by_block(lists, blocks).repartition(blocks, "block").mapInArrow(add, "a int, b int, " + ", ".join(f"{c} double" for c in SUMS))
+    sums = lists_by_block(lists, blocks).mapInArrow(add, "a int, b int, " + ", ".join(f"{c} double" for c in SUMS))
     spread = F.sqrt(F.col("left") * F.col("right"))
     alike = (sums.where(spread >= 1e-9)
              .select("a", "b", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("product") / spread)).alias("similarity"),

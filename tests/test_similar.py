@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from quarry.operators import similar
 
@@ -43,5 +44,24 @@ def test_only_products_with_common_reviewers_meet(spark):
     assert len(sent) == 600 and sum(r["size"] for r in sent) == 1500  # three and two of each list, whatever the number of blocks
 
 
+def test_each_block_has_its_own_task(spark):
+    lists = spark.range(300).selectExpr("array(int(3 * id), int(3 * id + 1), int(3 * id + 2)) items", "array(1D, 0D, -1D) scores")
+    sent = similar.lists_by_block(lists, 90).select("block", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(sent) == 60 and all(r["block"] == r["task"] for r in sent)  # the last item of a list has no later one
+
+
+def test_missing_keys_and_rare_products(spark):
+    """A score without a product, or for a rare one, moves its user's mean; one without a user does nothing."""
+    rows = [(f"u{u}", i, float(1 + (u * k) % 5)) for u in range(6) for k, i in enumerate(("a", "b", "c"), 1)]
+    rows += [("u1", None, 5.0), ("u2", "rare", 1.0), (None, "a", 2.0), (None, "b", 4.0)]
+    found = similar.similar_items(spark.createDataFrame(rows, "user_id string, product_id string, score double")).collect()
+    means = {u: np.mean([s for v, _, s in rows if v == u]) for u, _, _ in rows}
+    away = {i: np.array([s - means[u] for u, j, s in rows if j == i and u]) for i in "abc"}
+    assert sorted((r.product_id, r.similar_product_id, r.common_users) for r in found) == [(i, j, 6) for i in "abc" for j in "abc" if i != j]
+    for r in found:
+        x, y = away[r.product_id], away[r.similar_product_id]
+        assert abs(r.similarity - x @ y / np.sqrt((x @ x) * (y @ y))) < 1e-9
+
+
 def test_no_ratings(spark):
     assert similar.similar_items(spark.createDataFrame([], "user_id string, product_id string, score double")).isEmpty()
