@@ -34,6 +34,21 @@ def test_equal_to_plain_search(spark, block_rows):
     assert {tuple(r) for r in found.collect()} == plain(rows, 6)
 
 
+def test_settled_lists_are_not_ranked_again(spark):
+    """Users whom no further block can give a better item are not sent to the ranking with the others."""
+    rows = [("user", 1, [1.0]), ("user", 2, [-1.0])] + [("item", i, [float(i)]) for i in range(1, 9)]
+    found = R.top_n_all_users(spark.createDataFrame(rows, SCHEMA), n=2, block_rows=4)
+    assert {tuple(r) for r in found.collect()} == plain(rows, 2)
+    settled, ranked = (str(found._jdf.queryExecution().optimizedPlan().children().apply(i)) for i in range(2))
+    assert "Window" in ranked and "Window" not in settled
+
+
+def test_rows_of_one_user_share_a_list(spark):
+    rows = [("user", 1, [1.0]), ("user", 1, [2.0]), ("user", None, [1.0])] + [("item", i, [float(i)]) for i in range(1, 5)]
+    found = R.top_n_all_users(spark.createDataFrame(rows, SCHEMA), n=3).collect()
+    assert {tuple(r) for r in found} == {(1, 1, 4, 8.0), (1, 2, 3, 6.0), (1, 3, 2, 4.0), (None, 1, 4, 4.0), (None, 2, 3, 3.0), (None, 3, 2, 2.0)}
+
+
 def test_fewer_items_than_asked_for(spark):
     rows = [("user", 1, [1.0]), ("user", 2, [-1.0]), ("item", 5, [2.0]), ("item", 6, [3.0])]
     assert {tuple(r) for r in R.top_n_all_users(spark.createDataFrame(rows, SCHEMA), n=6, block_rows=1).collect()} == plain(rows, 6)
