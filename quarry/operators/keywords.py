product_keywords: words are counted where a product's texts meet

Symptom: 808,000 reviews (67 MB) led to 409 MB written to shuffles and 409 MB read.
Evidence: texts were dealt out at random, so each task counted words of nearly all products, and 9.1 million part counts (152 MB) had to be added up. The totals were then shuffled by word to learn how many products have it (72 MB), and by product to rank them (81 MB).
Fix: a product's texts meet in one task, and their counts stay there. Products with more than a partition's even share of the texts are spread over the tasks as before. The 10,000 most widespread words are sent to all tasks with their numbers of products; only counts of rarer words are shuffled by word. Each task then passes on at most ten of a product's common words.
Effect: at 1 GB of input CPU 1136 -> 1020 s, shuffle 4.62 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 25 -> 3 s, peak JVM execution memory of a task 906 -> 104 MB; at 6 GB of input CPU 6368 -> 4838 s, shuffle 32.56 -> 16.81 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 3.37 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 1376 -> 369 MB; with hot keys, at 1 GB of input CPU 1126 -> 1000 s, shuffle 4.16 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.56 GB, longest task 21 -> 3 s, peak JVM execution memory of a task 873 -> 104 MB.

@@ -12,6 +12,9 @@ from quarry.session import checkpoint_root, least_partitions
 #: Texts whose words a task counts together.
 TASK_TEXTS = 50_000
 
+#: Most widespread words, whose numbers of groups are sent to every task. Most word counts are theirs.
+COMMON_WORDS = 10_000
+
 #: ASCII characters other than a-z and 0-9 separate words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -27,22 +30,53 @@ def text_tasks(texts: DataFrame) -> int:
     return max(-(-texts.count() // TASK_TEXTS), texts.sparkSession.sparkContext.defaultParallelism)
 
 
+def word_counts(texts: DataFrame, group: str, text: str, tasks: int) -> DataFrame:
+    """How often each word occurs in a group's texts: a row (group, word, occurrences) for each.
+
+    A group's texts meet in one task, which takes less room in a shuffle than the words of texts dealt
+    out at random. Texts of a group that has more than a shuffle partition's even share stay where they
+    are, and their counts are added up by word.
+    """
+    tasks *= 4  # smaller ones, as each holds its words' partial and total counts at once
+    partitions = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), tasks)
+    sizes = texts.groupBy(F.col(group).alias("large")).count().checkpoint()
+    share = (sizes.agg(F.sum("count")).first()[0] or 0) / partitions
+    large = F.broadcast(sizes.where(F.col("count") > share).select("large"))  # fewer groups than partitions
+    same = F.col(group).eqNullSafe(F.col("large"))
+
+    def counted(some: DataFrame) -> DataFrame:
+        words = some.select(group, F.explode(lower_words(F.col(text))).alias("word"))
+        return words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+    others = texts.join(large, same, "left_anti").repartition(tasks, group)
+    return counted(others).unionByName(counted(texts.join(large, same, "left_semi")))
+
+
+def with_groups(counts: DataFrame) -> DataFrame:
+    """Word counts with `groups`, the number of rows that have the same word.
+
+    Rows of common words stay where they are, however many there are; only the others are shuffled by word.
+    """
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups")).checkpoint()
+    common = F.broadcast(spread.orderBy(F.col("groups").desc(), "word").limit(COMMON_WORDS))
+    return counts.join(common, "word").unionByName(counts.join(common, "word", "left_anti").join(spread, "word"))
+
+
 def keywords(texts: DataFrame, group: str, text: str, n: int = 10) -> DataFrame:
     """The `n` words of highest weight for every value of `group`.
 
     The weight is occurrences in the group's texts * ln(groups / groups that have the word), so a
-    word of all groups has none. Words are counted where they are read, and everything after works
-    on one row for each group and word: a group with many texts makes no task large.
+    word of all groups has none. A group with many texts makes no task large: its words are
+    counted where they are read, and everything after works on one row for each group and word.
     """
     spark = texts.sparkSession
     checkpoint_root(spark)
-    with least_partitions(spark, text_tasks(texts)):
-        counts = (texts.select(group, F.explode(lower_words(F.col(text))).alias("word"))
-                  .groupBy(group, "word").agg(F.count(F.lit(1)).alias("occurrences")).checkpoint())
+    tasks = text_tasks(texts)
+    with least_partitions(spark, tasks):
+        counts = word_counts(texts, group, text, tasks).checkpoint()
         groups = counts.select(group).distinct().count()
-        spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("groups")).where(F.col("groups") < groups)
         weight = F.col("occurrences") * F.log(F.lit(float(groups)) / F.col("groups"))
-        best = Window.partitionBy(group).orderBy(F.round("weight", 6).desc(), "word")
-        return (counts.join(spread, "word").withColumn("weight", weight)
+        best = Window.partitionBy(group).orderBy(F.round(weight, 6).desc(), "word")
+        return (with_groups(counts).where(F.col("groups") < groups)
                 .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-                .select(group, "rank", "word", "occurrences", "groups", "weight").checkpoint())
+                .select(group, "rank", "word", "occurrences", "groups", weight.alias("weight")).checkpoint())
